@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import jsonfns as J
+from candlewick.functions.columns import evaluate_once
 from candlewick.functions.timefns import floor_to, parse_iso_utc, utc_day_string
 
 TICK_COLUMNS = ["arrival_id", "pair", "price", "best_bid", "best_ask", "volume_24h",
@@ -39,7 +40,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
               .when(seq_present & ~J.field_is_integer(v, "sequence"), F.lit("bad_sequence"))
               .when(event_time.isNull(), F.lit("bad_time"))
               .when(price.isNull(), F.lit("bad_price")))
-    fields = F.struct(
+    fields = (
         reason.alias("reason"),
         pair.alias("pair"),
         price.alias("price"),
@@ -53,7 +54,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     # ``reason IS NULL``) cannot be pushed below it, so Catalyst does not copy
     # the JSON parse into every branch of the predicate. Each payload is
     # parsed exactly once.
-    return df.select("arrival_id", "received_at", "payload", F.inline(F.array(fields)))
+    return evaluate_once(df.select("arrival_id", "received_at", "payload", "_v"), *fields).drop("_v")
 
 
 def _optional_number(v: Column, name: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import jsonfns as J
+from candlewick.functions.columns import evaluate_once
 from candlewick.functions.timefns import parse_iso_default_utc
 
 ORDER_COLUMNS = ["arrival_id", "received_at", "order_id", "portfolio_id", "pair", "side", "price",
@@ -31,7 +32,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
               .when(~J.field_is_number(v, "price"), F.lit("bad_price"))
               .when(~J.field_is_number(v, "quantity"), F.lit("bad_quantity"))
               .when(event_time.isNull(), F.lit("bad_time")))
-    fields = F.struct(
+    fields = (
         reason.alias("reason"),
         order_id.alias("order_id"),
         F.try_variant_get(v, "$.portfolio_id", "bigint").alias("portfolio_id"),
@@ -44,7 +45,7 @@ def parse_orders(messages: DataFrame) -> DataFrame:
         event_time.alias("event_time"),
     )
     # One-row generator: keeps Catalyst from copying the parse into filters.
-    return df.select("arrival_id", "received_at", "payload", F.inline(F.array(fields)))
+    return evaluate_once(df.select("arrival_id", "received_at", "payload", "_v"), *fields).drop("_v")
 
 
 def valid_orders(messages: DataFrame) -> DataFrame:
