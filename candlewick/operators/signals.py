@@ -54,7 +54,8 @@ def match_at(candle_table: DataFrame, patterns: DataFrame, as_of: str, k: int =
 
 
 def live_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 5, min_outcome: float = 0.1,
-                 live_only: bool = True, block_rows: int = PT.DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+                 live_only: bool = True, block_rows: int = PT.DEFAULT_BLOCK_ROWS,
+                 only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Match every live candle's 60-candle window against the index.
 
     Returns ``(queries, matches)``: one query row per live candle with 59
@@ -65,6 +66,9 @@ def live_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 5, min_o
     windows = PT.with_windows(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
     if live_only:
         windows = windows.where(F.col("source") == "live")
+    if only is not None:
+        # Restrict the queries to the given (pair, window_start) candles.
+        windows = windows.join(fresh_columns(only.select("pair", "window_start")), ["pair", "window_start"], "left_semi")
     qv = PT.pattern_vectors(windows).select(
         "pair", F.col("window_start").alias("timestamp"), F.col("close").alias("price"),
         F.col("window_end").alias("cutoff"), "vector", "flat",
