@@ -145,3 +145,93 @@ def archive_replay(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pairs
     archive_path = archive_path or build_archive(spark, root)
     scheduled = replay_schedule(A.read_archive(spark, archive_path, day, pairs), speed)
     return A.wire_message(scheduled).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
+
+
+# DuckDB SQL over the landed tables that states what some of the jobs above
+# return; the tests compare the jobs with it.
+
+VALID_TICKS_SQL = r"""
+WITH parsed AS (
+  SELECT arrival_id, received_at,
+         CASE WHEN ltrim(payload) LIKE '{%' AND json_valid(payload) THEN payload::JSON END AS j
+  FROM feed_messages
+), fields AS (
+  SELECT arrival_id, received_at, j,
+         json_extract_string(j, '$.type') AS typ,
+         json_extract_string(j, '$.product_id') AS pair,
+         json_type(j, '$.sequence') AS seq_type,
+         json_extract_string(j, '$.time') AS time_text,
+         json_extract_string(j, '$.price') AS price_text,
+         json_extract_string(j, '$.best_bid') AS bid_text,
+         json_extract_string(j, '$.best_ask') AS ask_text,
+         json_extract_string(j, '$.volume_24h') AS vol_text
+  FROM parsed
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(time_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z')
+         THEN TRY_CAST(time_text AS TIMESTAMPTZ) END AS event_time,
+    CASE WHEN regexp_full_match(price_text, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+         THEN TRY_CAST(price_text AS DOUBLE) END AS price
+  FROM fields
+), judged AS (
+  SELECT *,
+    CASE WHEN j IS NULL THEN 'bad_json'
+         WHEN typ IS NULL OR typ <> 'ticker' THEN 'not_ticker'
+         WHEN pair IS NULL OR pair = '' THEN 'no_pair'
+         WHEN seq_type IS NOT NULL AND seq_type <> 'NULL' AND seq_type NOT IN ('UBIGINT', 'BIGINT') THEN 'bad_sequence'
+         WHEN event_time IS NULL THEN 'bad_time'
+         WHEN price IS NULL THEN 'bad_price' END AS reason
+  FROM typed
+)
+"""
+
+FEED_REJECTS_SQL = VALID_TICKS_SQL + r"""
+SELECT m.arrival_id, m.received_at, j.reason, m.payload
+FROM judged j JOIN feed_messages m USING (arrival_id)
+WHERE j.reason IS NOT NULL
+"""
+
+CANDLES_1M_SQL = VALID_TICKS_SQL + r"""
+, ticks AS (
+  SELECT arrival_id, pair, price, event_time,
+         CASE WHEN seq_type IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(j, '$.sequence') AS BIGINT) END AS sequence,
+         to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start
+  FROM judged WHERE reason IS NULL
+)
+SELECT pair, window_start, window_start + INTERVAL 60 SECOND AS window_end,
+       arg_min(price, (event_time, sequence IS NOT NULL, coalesce(sequence, 0), arrival_id)) AS open,
+       max(price) AS high, min(price) AS low,
+       arg_max(price, (event_time, sequence IS NOT NULL, coalesce(sequence, 0), arrival_id)) AS close,
+       count(*) AS tick_count
+FROM ticks GROUP BY pair, window_start
+"""
+
+TICK_RATE_SQL = VALID_TICKS_SQL + r"""
+SELECT pair, to_timestamp((epoch_us(event_time) // 60000000) * 60) AS minute, count(*) AS ticks,
+       count(*) / 60.0 AS per_second
+FROM judged WHERE reason IS NULL GROUP BY ALL
+"""
+
+VENDOR_CANDLE_DEDUP_SQL = r"""
+WITH elements AS (
+  SELECT v.request_id, v.pair, v.fetched_at, e.pos, e.el
+  FROM vendor_candles v,
+       LATERAL (SELECT unnest(range(CAST(json_array_length(v.body::JSON) AS BIGINT))) AS pos) p,
+       LATERAL (SELECT json_extract(v.body::JSON, '$[' || p.pos || ']') AS el, p.pos AS pos) e
+  WHERE v.http_status = 200 AND v.body IS NOT NULL AND json_valid(v.body) AND json_type(v.body::JSON) = 'ARRAY'
+), rows AS (
+  SELECT request_id, pair, fetched_at, pos,
+         to_timestamp(CAST(json_extract(el, '$[0]') AS DOUBLE)) AS window_start,
+         CAST(json_extract(el, '$[1]') AS DOUBLE) AS low, CAST(json_extract(el, '$[2]') AS DOUBLE) AS high,
+         CAST(json_extract(el, '$[3]') AS DOUBLE) AS open, CAST(json_extract(el, '$[4]') AS DOUBLE) AS close
+  FROM elements
+  WHERE json_type(el) = 'ARRAY' AND json_array_length(el) = 6
+    AND list_bool_and([json_type(el, '$[' || i || ']') IN ('UBIGINT', 'BIGINT', 'DOUBLE') FOR i IN range(6)])
+), first_in_body AS (
+  SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY request_id, window_start ORDER BY pos) = 1
+)
+SELECT request_id, pair, window_start, window_start + INTERVAL 60 SECOND AS window_end, open, high, low, close,
+       CAST(1 AS BIGINT) AS tick_count
+FROM first_in_body
+QUALIFY row_number() OVER (PARTITION BY pair, window_start ORDER BY fetched_at, request_id) = 1
+"""

@@ -49,3 +49,35 @@ def extract_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_narratives(spark: SparkSession, root: str) -> DataFrame:
     return CM.latest_narratives(replies(spark, root))
+
+
+# DuckDB SQL stating what some of the jobs above return; the tests compare
+# the jobs with it.
+
+# DuckDB's isnan() does not flag every NaN read from Parquet, so NaN is
+# recognised by its text form.
+SERIES_SUMMARY_SQL = r"""
+SELECT metric, pair, instance, count(*) AS samples,
+       min(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')) AS min_value,
+       max(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')) AS max_value,
+       avg(value) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')) AS mean_value,
+       arg_max(value, ts) FILTER (WHERE lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')) AS last_value,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM metric_samples GROUP BY metric, pair, instance
+"""
+
+EXTRACT_SENTIMENT_SQL = r"""
+SELECT reply_id, pair, completed_at,
+       coalesce(nullif(regexp_extract(reply, 'Sentiment:\s*(Bullish|Bearish|Neutral)', 1), ''), 'Unknown')
+         AS sentiment
+FROM narratives
+"""
+
+LATEST_NARRATIVES_SQL = r"""
+SELECT pair, reply_id, completed_at, reply AS narrative,
+       coalesce(nullif(regexp_extract(reply, 'Sentiment:\s*(Bullish|Bearish|Neutral)', 1), ''), 'Unknown')
+         AS sentiment
+FROM narratives
+WHERE completed_at IS NOT NULL AND reply IS NOT NULL AND reply <> ''
+QUALIFY row_number() OVER (PARTITION BY pair ORDER BY completed_at DESC, reply_id DESC) = 1
+"""
