@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timefns import floor_to
-from candlewick.operators.scan import running_sum
+from candlewick.operators.scan import neighbour_row, running_sum
 
 # Clearing constants: 0.05% slippage against the trader and a 0.1% fee.
 SLIPPAGE = 0.0005
@@ -101,12 +101,18 @@ def trade_audit(trades: DataFrame) -> DataFrame:
                                     F.lit(0.0)), 2).alias("net_pnl")))
 
 
-def trade_round_trips(trades: DataFrame) -> DataFrame:
+def trade_round_trips(trades: DataFrame, block_seconds: int = 86_400) -> DataFrame:
     """Each buy paired with the next trade of its portfolio and pair when
-    that trade is a sell; P&L at quoted prices minus both cleared fees."""
-    w = Window.partitionBy("portfolio_id", "pair").orderBy("event_time", "trade_id")
-    nxt = F.lead(F.struct("trade_id", "event_time", "side", "price", "fee"), 1).over(w)
-    paired = trades.withColumn("_next", nxt).where(is_buy(F.col("side")))
+    that trade is a sell; P&L at quoted prices minus both cleared fees.
+
+    The next trade is found within day blocks, with the first trade of the
+    following block carried across, so a busy portfolio and pair is never
+    one task.
+    """
+    nxt = neighbour_row(trades, ["portfolio_id", "pair"], floor_to(F.col("event_time"), block_seconds),
+                        [F.col("event_time"), F.col("trade_id")],
+                        F.struct("trade_id", "event_time", "side", "price", "fee"), "_next", 1)
+    paired = nxt.where(is_buy(F.col("side")))
     has_sell = F.col("_next").isNotNull() & ~is_buy(F.col("_next.side"))
     pnl = ((F.col("_next.price") - F.col("price")) * F.col("quantity") - F.col("fee") - F.col("_next.fee"))
     return paired.select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.timefns import MICROS_PER_SECOND
+from candlewick.operators.scan import neighbour_row
 
 SERIES = ["metric", "pair", "instance"]
 
@@ -22,25 +23,38 @@ def series_summary(samples: DataFrame) -> DataFrame:
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
-def counter_rate(samples: DataFrame, window_seconds: int = 300) -> DataFrame:
+def counter_rate(samples: DataFrame, window_seconds: int = 300, block_seconds: int = 86_400) -> DataFrame:
     """Per-second counter rates that allow for resets.
 
     A fall in a counter means it restarted, so the increase is the new value
     itself. ``rate_5m`` sums the increases in ``(ts - 300 s, ts]`` over 300 s,
     with no extrapolation to the window edges.
+
+    Series are cut into day blocks: the previous sample comes from a carried
+    per-block edge, and each block also receives copies of the rows in the
+    last 300 s of the block before it, so the time-range window never spans
+    more than one block.
     """
     counters = samples.where(F.col("metric").endswith("_total"))
-    w = Window.partitionBy(*SERIES).orderBy("ts")
-    prev = counters.withColumn("_pv", F.lag("value").over(w)).withColumn("_pt", F.lag("ts").over(w))
-    inc = F.when(F.col("value") < F.col("_pv"), F.col("value")).otherwise(F.col("value") - F.col("_pv"))
-    rows = (prev.where(F.col("_pv").isNotNull())
+    block = F.floor(F.unix_micros("ts") / F.lit(block_seconds * MICROS_PER_SECOND)).cast("long")
+    prev = neighbour_row(counters, SERIES, block, [F.col("ts")], F.struct(F.col("value"), F.col("ts")), "_p", -1)
+    inc = F.when(F.col("value") < F.col("_p.value"), F.col("value")).otherwise(F.col("value") - F.col("_p.value"))
+    rows = (prev.where(F.col("_p").isNotNull())
             .withColumn("increase", inc)
             .withColumn("_us", F.unix_micros("ts"))
             .withColumn("rate_per_second",
-                        F.col("increase") / ((F.col("_us") - F.unix_micros("_pt")) / F.lit(float(MICROS_PER_SECOND)))))
-    span = Window.partitionBy(*SERIES).orderBy("_us").rangeBetween(-window_seconds * MICROS_PER_SECOND + 1, 0)
-    return rows.select(*SERIES, "ts", "increase", "rate_per_second",
-                       (F.sum("increase").over(span) / F.lit(float(window_seconds))).alias("rate_5m"))
+                        F.col("increase") / ((F.col("_us") - F.unix_micros("_p.ts")) / F.lit(float(MICROS_PER_SECOND))))
+            .withColumn("_blk", block))
+    span_us = window_seconds * MICROS_PER_SECOND
+    block_us = block_seconds * MICROS_PER_SECOND
+    near_end = F.col("_us") > (F.col("_blk") + 1) * F.lit(block_us) - F.lit(span_us)
+    copies = F.array(F.struct(F.col("_blk").alias("_b"), F.lit(True).alias("_core")),
+                     F.when(near_end, F.struct((F.col("_blk") + 1).alias("_b"), F.lit(False).alias("_core"))))
+    spread = rows.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_c"))
+    span = Window.partitionBy(*SERIES, "_c._b").orderBy("_us").rangeBetween(-span_us + 1, 0)
+    return (spread.withColumn("rate_5m", F.sum("increase").over(span) / F.lit(float(window_seconds)))
+            .where(F.col("_c._core"))
+            .select(*SERIES, "ts", "increase", "rate_per_second", "rate_5m"))
 
 
 def sample_prices(samples: DataFrame, start: Column, end: Column, step_seconds: int = 60,

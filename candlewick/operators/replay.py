@@ -9,12 +9,13 @@ from candlewick.functions.timefns import floor_to, seconds_between
 from candlewick.operators.scan import running_count
 
 
-def replay_schedule(ticks: DataFrame, speed: float = 60.0, block_seconds: int = 3600) -> DataFrame:
+def replay_schedule(ticks: DataFrame, speed: float = 60.0, block_seconds: int = 60) -> DataFrame:
     """Order ticks by event time then arrival id and give each its send
     offset ``(t - t0) / speed`` (0 when speed <= 0) and percent progress.
 
-    Positions come from a blocked running count (per hour of event time,
-    with a carried count), so the global order never runs in one task.
+    Positions come from a blocked running count (per minute of event time,
+    with a carried count), so the global order never runs in one task;
+    only the per-minute counts are ordered together.
     The first time and the total are two scalars of one small aggregate.
     """
     stats = ticks.agg(F.min("event_time").alias("t0"), F.count(F.lit(1)).alias("n")).first()

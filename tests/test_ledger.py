@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 from candlewick.operators import ledger as L
@@ -58,3 +59,21 @@ def test_last_delivery_wins_and_rejects(spark):
     assert abs(trades["o5"].fill_price - 10 * 0.9995) < 1e-12      # lower-case side sells
     counts = {(r.level, r.pair, r.side_class): r.trades for r in L.decision_counts(L.clear_orders(O.valid_orders(msgs))).collect()}
     assert counts[("all", None, None)] == 3 and counts[("side", None, "SELL")] == 2
+
+
+def test_round_trips_across_day_blocks(spark):
+    import random
+    rng = random.Random(9)
+    payloads, t0 = [], dt.datetime(2026, 3, 2, 20, 0)
+    for i in range(80):
+        t = (t0 + dt.timedelta(minutes=23 * i)).strftime("%Y-%m-%dT%H:%M:%S")
+        payloads.append(order(f"o{i:03d}", rng.choice(["BUY", "SELL", "BUY"]), 100 + i, 1.0, t,
+                              pair=rng.choice(["A-USD", "B-USD"])))
+    trades = L.clear_orders(O.valid_orders(feed_frame(spark, payloads)))
+    got = {r.buy_trade_id: r.sell_trade_id for r in L.trade_round_trips(trades, block_seconds=3600).collect()}
+    rows = sorted(trades.collect(), key=lambda r: (r.pair, r.event_time, r.trade_id))
+    want = {}
+    for a, b in zip(rows, rows[1:] + [None]):
+        if a.side == "BUY":
+            want[a.trade_id] = b.trade_id if b is not None and b.pair == a.pair and b.side != "BUY" else None
+    assert got == want

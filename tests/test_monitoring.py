@@ -46,3 +46,32 @@ def test_sentiment_examples(spark):
     df = spark.createDataFrame([(i, "A", r) for i, r in enumerate(replies)], "reply_id long, pair string, reply string")
     got = [r[0] for r in df.select(CM.sentiment_of(F.col("reply"))).collect()]
     assert got == ["Bearish", "Unknown", "Unknown", "Neutral", "Bullish", "Unknown", "Unknown"]
+
+
+def test_counter_rate_blocks_match_plain_windows(spark):
+    import random
+    rng = random.Random(4)
+    t0 = ts("2026-03-02 23:40:00")
+    rows, v = [], 0.0
+    for i in range(120):
+        v = v + rng.randint(0, 5) if rng.random() > 0.05 else 1.0
+        rows.append(("c_total", rng.choice(["A", None]), "i", t0 + dt.timedelta(seconds=17 * i + rng.randint(0, 9)), v))
+    df = spark.createDataFrame(rows, SAMPLE)
+    got = {(r.pair, r.ts): (r.increase, r.rate_per_second, r.rate_5m) for r in M.counter_rate(df, block_seconds=600).collect()}
+    by_series = {}
+    for r in sorted(rows, key=lambda r: r[3]):
+        by_series.setdefault(r[1], []).append(r)
+    want = {}
+    for pair, rs in by_series.items():
+        incs = []
+        for prev, cur in zip(rs, rs[1:]):
+            inc = cur[4] if cur[4] < prev[4] else cur[4] - prev[4]
+            incs.append((cur[3], inc, inc / (cur[3] - prev[3]).total_seconds()))
+        for t, inc, rate in incs:
+            window = sum(i for t2, i, _ in incs if t - dt.timedelta(seconds=300) < t2 <= t)
+            want[(pair, t)] = (inc, rate, window / 300)
+    assert {(p, t.replace(tzinfo=None)) for p, t in got} == {(p, t.replace(tzinfo=None)) for p, t in want}
+    norm = {(p, t.replace(tzinfo=None)): v for (p, t), v in got.items()}
+    for (p, t), (inc, rate, r5) in want.items():
+        g = norm[(p, t.replace(tzinfo=None))]
+        assert abs(g[0] - inc) < 1e-9 and abs(g[1] - rate) < 1e-9 and abs(g[2] - r5) < 1e-9
