@@ -3,8 +3,8 @@
 Every query (a 12-point vector with a cut-off time) wants the ``k``
 patterns of its pair with the smallest squared Euclidean distance among
 those available by its cut-off. Emitting every (query, pattern) row pair
-would be quadratic per pair, so both sides are numbered per pair and cut
-into blocks of ``block_rows``. Only block pairs that can hold an available
+would be quadratic per pair, so both sides are cut into time blocks per
+pair. Only block pairs that can hold an available
 pattern are formed; each block pair meets in one ``cogroup`` task where
 NumPy computes the distance matrix and keeps each query's local top ``k``
 (with ties). A final ``row_number`` over the few survivors per query gives
@@ -21,11 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import fresh_columns
-from candlewick.functions.timefns import floor_to
-from candlewick.operators.scan import running_count
 from candlewick.session import materialize
 
-DEFAULT_BLOCK_ROWS = 2048
+DEFAULT_BLOCK_SECONDS = 7 * 86_400
 
 _LOCAL_SCHEMA = T.StructType([
     T.StructField("pair", T.StringType()),
@@ -76,7 +74,7 @@ def _local_top_k(k: int, strict: bool):
 
 
 def nearest_patterns(queries: DataFrame, patterns: DataFrame, k: int, strict: bool,
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                     block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
     """Top ``k`` patterns per query.
 
     ``queries``: ``pair``, ``qid`` (unique long), ``cutoff`` (timestamp),
@@ -84,26 +82,29 @@ def nearest_patterns(queries: DataFrame, patterns: DataFrame, k: int, strict: bo
     ``vector``. A pattern is a candidate when ``available_at < cutoff``
     (``strict``) or ``<=``. Returns ``pair, qid, window_start, distance,
     rank``.
+
+    Blocks are spans of ``block_seconds`` of the cut-off and availability
+    times. For one-minute candles a week-long block holds at most 10,080
+    rows per pair, which bounds every task whatever the pair's share of the
+    data; only block pairs whose earliest pattern precedes the latest
+    cut-off are formed.
     """
-    q = (fresh_columns(queries.select("pair", "qid", "cutoff", "vector"))
-         .withColumn("cutoff_us", F.unix_micros("cutoff")))
-    p = (fresh_columns(patterns.select("pair", "window_start", "available_at", "vector"))
-         .withColumn("avail_us", F.unix_micros("available_at"))
-         .withColumn("ws_us", F.unix_micros("window_start")))
-    q = running_count(q, ["pair"], floor_to(F.col("cutoff"), 86_400), [F.col("cutoff"), F.col("qid")], "_qrn")
-    p = running_count(p, ["pair"], floor_to(F.col("available_at"), 86_400),
-                      [F.col("available_at"), F.col("window_start")], "_prn")
-    # Each side feeds both the block bounds and the block join: compute once.
-    q = materialize(q.withColumn("qblock", ((F.col("_qrn") - 1) / F.lit(block_rows)).cast("long")))
-    p = materialize(p.withColumn("pblock", ((F.col("_prn") - 1) / F.lit(block_rows)).cast("long")))
+    block_us = block_seconds * 1_000_000
+    q = materialize(fresh_columns(queries.select("pair", "qid", "cutoff", "vector"))
+                    .withColumn("cutoff_us", F.unix_micros("cutoff"))
+                    .withColumn("qblock", F.floor(F.col("cutoff_us") / F.lit(block_us)).cast("long")))
+    p = materialize(fresh_columns(patterns.select("pair", "window_start", "available_at", "vector"))
+                    .withColumn("avail_us", F.unix_micros("available_at"))
+                    .withColumn("ws_us", F.unix_micros("window_start"))
+                    .withColumn("pblock", F.floor(F.col("avail_us") / F.lit(block_us)).cast("long")))
     q_blocks = q.groupBy("pair", "qblock").agg(F.max("cutoff_us").alias("_max_cut"))
     p_blocks = p.groupBy("pair", "pblock").agg(F.min("avail_us").alias("_min_av"))
     cond = (F.col("_min_av") < F.col("_max_cut")) if strict else (F.col("_min_av") <= F.col("_max_cut"))
     # Block pairs get fresh column names: they derive from both sides, and
     # joining them back by the original names would be ambiguous.
-    block_pairs = (q_blocks.join(p_blocks, "pair").where(cond)
-                   .select(F.col("pair").alias("_bp_pair"), F.col("qblock").alias("_bp_q"),
-                           F.col("pblock").alias("_bp_p")))
+    block_pairs = materialize(q_blocks.join(p_blocks, "pair").where(cond)
+                              .select(F.col("pair").alias("_bp_pair"), F.col("qblock").alias("_bp_q"),
+                                      F.col("pblock").alias("_bp_p")))
     left = (q.join(block_pairs, (q["pair"] == block_pairs["_bp_pair"]) & (q["qblock"] == block_pairs["_bp_q"]))
             .select("pair", "qblock", F.col("_bp_p").alias("pblock"), "qid", "cutoff_us", "vector"))
     right = (p.join(block_pairs, (p["pair"] == block_pairs["_bp_pair"]) & (p["pblock"] == block_pairs["_bp_p"]))

@@ -121,6 +121,63 @@ def pattern_vectors(windows: DataFrame, closes: str = "closes") -> DataFrame:
     return stage4.drop("_std60", "_pts", "_m12")
 
 
+def rolling_vectors(numbered: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, ahead: int = HORIZON,
+                    keys: list[str] | None = None) -> DataFrame:
+    """Pattern statistics for every row's trailing 60 closes with window
+    functions only, plus forward outcomes when ``ahead`` > 0.
+
+    A 5-row rolling sum read at 12 lags gives the 12 points; their mean is
+    the window mean, the 60-row sum of squares gives the window deviation,
+    and the z-scores are plain arithmetic over the 12 point columns. Every
+    expression is code-generated; no array is built per row. Adds
+    ``n_back``, ``first_start``, ``mean_price``, ``flat``, ``volatility``,
+    ``vector`` and, with ``ahead``, the ``fwd_*`` and ``n_ahead`` columns.
+    """
+    keys = keys or ["pair"]
+    if block_rows <= max(WINDOW - 1, ahead):
+        raise ValueError("block_rows must exceed the rows looked back and ahead")
+    back = WINDOW - 1
+    blk = ((F.col("rn") - 1) / F.lit(block_rows)).cast("long")
+    off = (F.col("rn") - 1) % F.lit(block_rows)
+    base = numbered.withColumn("_home", blk).withColumn("_off", off)
+    copies = F.array(
+        F.struct(F.col("_home").alias("_blk"), F.lit(True).alias("_core")),
+        F.when(F.col("_off") >= F.lit(block_rows - back),
+               F.struct((F.col("_home") + 1).alias("_blk"), F.lit(False).alias("_core"))),
+        F.when((F.col("_off") < F.lit(max(ahead, 1))) & (F.col("_home") > 0),
+               F.struct((F.col("_home") - 1).alias("_blk"), F.lit(False).alias("_core"))))
+    spread = (base.withColumn("_c", F.explode(F.filter(copies, lambda x: x.isNotNull())))
+              .select("*", "_c._blk", "_c._core").drop("_c", "_home", "_off"))
+    w = Window.partitionBy(*keys, "_blk").orderBy("rn")
+    five = spread.withColumn("_s5", F.sum("close").over(w.rowsBetween(-(GROUP - 1), 0)))
+    cols = [F.count(F.lit(1)).over(w.rowsBetween(-back, -1)).alias("n_back"),
+            F.lag("window_start", back).over(w).alias("first_start"),
+            F.sum(F.col("close") * F.col("close")).over(w.rowsBetween(-back, 0)).alias("_ss")]
+    cols += [(F.lag("_s5", GROUP * (POINTS - 1 - k)).over(w) / F.lit(float(GROUP))).alias(f"_p{k}")
+             for k in range(POINTS)]
+    if ahead > 0:
+        following = w.rowsBetween(1, ahead)
+        cols += [F.lead("close", ahead).over(w).alias("fwd_close"),
+                 F.lead("window_end", ahead).over(w).alias("fwd_end"),
+                 F.max("close").over(following).alias("fwd_max"),
+                 F.min("close").over(following).alias("fwd_min"),
+                 F.count(F.lit(1)).over(following).alias("n_ahead")]
+    win = five.select("*", *cols).where(F.col("_core")).drop("_blk", "_core", "_s5")
+    pts = [F.col(f"_p{k}") for k in range(POINTS)]
+    m12 = sum(pts[1:], pts[0]) / F.lit(float(POINTS))
+    stats = evaluate_once(win, m12.alias("mean_price"))
+    dev = [(p - F.col("mean_price")) * (p - F.col("mean_price")) for p in pts]
+    var60 = F.greatest(F.col("_ss") / F.lit(float(WINDOW)) - F.col("mean_price") * F.col("mean_price"), F.lit(0.0))
+    stats = evaluate_once(stats, F.sqrt(sum(dev[1:], dev[0]) / F.lit(float(POINTS))).alias("volatility"),
+                          F.sqrt(var60).alias("_std60"))
+    flat = (F.col("mean_price") > 0) & (F.col("_std60") / F.col("mean_price") * F.lit(100.0)
+                                        < F.lit(MIN_VOLATILITY_PCT))
+    vector = F.when(F.col("volatility") < F.lit(FLAT_STD), F.array(*[F.lit(0.0).cast("float")] * POINTS)) \
+        .otherwise(F.array(*[((p - F.col("mean_price")) / F.col("volatility")).cast("float") for p in pts]))
+    return stats.select("*", flat.alias("flat"), vector.alias("vector")).drop("_ss", "_std60",
+                                                                             *[f"_p{k}" for k in range(POINTS)])
+
+
 def build_patterns(candle_table: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Every non-flat 60-candle pattern with 60 rows of future, per pair.
 
@@ -128,9 +185,9 @@ def build_patterns(candle_table: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
     60 rows later (when the outcome became known).
     """
     numbered = number_rows(candle_table.select("pair", "window_start", "window_end", "close"))
-    w = with_windows(numbered, block_rows=block_rows)
-    full = w.where((F.col("n_back") == WINDOW - 1) & (F.col("n_ahead") == HORIZON))
-    v = pattern_vectors(full).where(~F.col("flat"))
+    full = rolling_vectors(numbered, block_rows=block_rows).where(
+        (F.col("n_back") == WINDOW - 1) & (F.col("n_ahead") == HORIZON))
+    v = full.where(~F.col("flat"))
     last = F.col("close")
     return v.select(
         "pair", F.col("first_start").alias("window_start"), "window_end", "vector", "volatility", "mean_price",

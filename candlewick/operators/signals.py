@@ -63,13 +63,13 @@ def live_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 5, min_o
     matches with rounded scores.
     """
     numbered = PT.number_rows(candle_table.select("pair", "window_start", "window_end", "close", "source"))
-    windows = PT.with_windows(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
+    windows = PT.rolling_vectors(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
     if live_only:
         windows = windows.where(F.col("source") == "live")
     if only is not None:
         # Restrict the queries to the given (pair, window_start) candles.
         windows = windows.join(fresh_columns(only.select("pair", "window_start")), ["pair", "window_start"], "left_semi")
-    qv = PT.pattern_vectors(windows).select(
+    qv = windows.select(
         "pair", F.col("window_start").alias("timestamp"), F.col("close").alias("price"),
         F.col("window_end").alias("cutoff"), "vector", "flat",
         F.unix_micros("window_start").alias("qid"))
@@ -159,13 +159,13 @@ def historical_signals(candle_table: DataFrame, cutoff, k: int = 10,
     test = candle_table.where(F.col("window_start") > cut)
     patterns = materialize(PT.build_patterns(train, block_rows=block_rows))
     numbered = PT.number_rows(test.select("pair", "window_start", "window_end", "close"))
-    windows = PT.with_windows(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
-    qv = PT.pattern_vectors(windows).select(
+    windows = PT.rolling_vectors(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
+    qv = windows.select(
         "pair", F.col("window_start").alias("timestamp"), F.col("close").alias("price"),
         F.col("window_start").alias("cutoff"), "vector", "flat", F.unix_micros("window_start").alias("qid"))
     top = nearest_patterns(qv.where(~F.col("flat")),
                            patterns.select("pair", "window_start", F.col("window_end").alias("available_at"),
-                                           "vector"), k, strict=True, block_rows=block_rows)
+                                           "vector"), k, strict=True)
     agg = (top.join(fresh_columns(patterns.select("pair", "window_start", "outcome_pct", "outcome_max_pct")),
                     ["pair", "window_start"])
            .groupBy("pair", "qid")
@@ -186,11 +186,11 @@ def approx_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 10,
     stays bounded per task because both sides are cut into blocks.
     """
     numbered = PT.number_rows(candle_table.select("pair", "window_start", "window_end", "close"))
-    windows = PT.with_windows(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
-    qv = (PT.pattern_vectors(windows).where(~F.col("flat"))
+    windows = PT.rolling_vectors(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
+    qv = (windows.where(~F.col("flat"))
           .select("pair", F.col("window_start").alias("cutoff"), "vector",
                   F.unix_micros("window_start").alias("qid")))
     top = nearest_patterns(qv, patterns.select("pair", "window_start", F.col("window_end").alias("available_at"),
-                                               "vector"), k, strict=True, block_rows=block_rows)
+                                               "vector"), k, strict=True)
     return top.select("pair", F.timestamp_micros("qid").alias("query_start"), F.col("rank").cast("int").alias("rank"),
                       "window_start", "distance", similarity(F.col("distance")).alias("similarity"))

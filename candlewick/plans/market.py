@@ -37,9 +37,13 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     return FEED.feed_rejects(feed(spark, root))
 
 
-def feed_normalize(spark: SparkSession, root: str) -> DataFrame:
-    """Ticker messages as keyed wire ticks for the tick topic."""
-    return FEED.normalize_feed(feed(spark, root))
+def feed_normalize(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:
+    """Ticker messages as keyed wire ticks, published to the tick topic
+    (a folder per topic partition, the key kept with each message)."""
+    messages = FEED.normalize_feed(feed(spark, root))
+    topic_path = topic_path or f"{checkpoint_root(spark)}/topics/ticks-{uuid.uuid4().hex}"
+    messages.write.mode("append").partitionBy("partition").parquet(topic_path)
+    return spark.read.parquet(topic_path).select("arrival_id", "key", "message", F.col("partition").cast("int"))
 
 
 def quote_spread(spark: SparkSession, root: str) -> DataFrame:
@@ -55,6 +59,13 @@ def candles_1m(spark: SparkSession, root: str) -> DataFrame:
     return C.candles(ticks(spark, root), "1 minute")
 
 
+def append_candles_1m(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Append the one-minute candles to the candle table and read it back."""
+    table_path = table_path or f"{checkpoint_root(spark)}/tables/candles-1m-{uuid.uuid4().hex}"
+    candles_1m(spark, root).write.mode("append").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def candles_hourly(spark: SparkSession, root: str) -> DataFrame:
     """One-hour OHLC candles per pair from every valid tick."""
     return C.candles(ticks(spark, root), "1 hour")
@@ -109,8 +120,33 @@ def candle_table(spark: SparkSession, root: str) -> DataFrame:
     return C.combine_live_and_vendor(candles_1m(spark, root), V.dedup(vendor_normalized(spark, root)))
 
 
-def backfill_import(spark: SparkSession, root: str) -> DataFrame:
-    return candle_table(spark, root)
+def backfill_import(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Import vendor history into the candle table beside the live candles.
+
+    Live and vendor candles are stored under ``source=live`` and
+    ``source=vendor``; the vendor import overwrites only its own partition,
+    so importing again replaces rather than duplicates it. Reading resolves
+    each (pair, minute) to the live candle when there is one.
+    """
+    table_path = table_path or f"{checkpoint_root(spark)}/tables/candle-table-{uuid.uuid4().hex}"
+    write_candle_table_part(candles_1m(spark, root), table_path, "live")
+    write_candle_table_part(V.dedup(vendor_normalized(spark, root)), table_path, "vendor")
+    return read_candle_table(spark, table_path)
+
+
+def write_candle_table_part(candles: DataFrame, table_path: str, source: str) -> None:
+    """Replace one source's partition of the candle table."""
+    (candles.select(*C.CANDLE_COLUMNS).withColumn("source", F.lit(source))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("source").parquet(table_path))
+
+
+def read_candle_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The candle table with live candles winning over vendor ones."""
+    table = spark.read.parquet(table_path)
+    live = table.where(F.col("source") == "live").drop("source")
+    vendor = table.where(F.col("source") == "vendor").drop("source")
+    return C.combine_live_and_vendor(live, vendor)
 
 
 def candle_range(spark: SparkSession, root: str, pair: str = DEFAULT_PAIR, as_of: str = DEFAULT_AS_OF,
@@ -144,7 +180,11 @@ def archive_replay(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pairs
     """A day's archived ticks as keyed wire messages with send offsets and progress."""
     archive_path = archive_path or build_archive(spark, root)
     scheduled = replay_schedule(A.read_archive(spark, archive_path, day, pairs), speed)
-    return A.wire_message(scheduled).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
+    messages = A.wire_message(scheduled).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
+    topic = f"{checkpoint_root(spark)}/topics/replay-{uuid.uuid4().hex}"
+    # The replay topic is keyed by pair: one folder per key.
+    messages.write.mode("append").partitionBy("pair").parquet(topic)
+    return spark.read.parquet(topic).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
 
 
 # DuckDB SQL over the landed tables that states what some of the jobs above

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from candlewick.operators import commentary as CM
 from candlewick.operators import patterns as PT
 from candlewick.operators import signals as SG
 from candlewick.plans import market, monitoring
-from candlewick.session import materialize
+from candlewick.session import checkpoint_root, materialize
 
 DEFAULT_AS_OF = "2026-03-03 12:00:00+00:00"
 
@@ -26,12 +28,10 @@ def patterns(spark: SparkSession, root: str, table: DataFrame | None = None) ->
 
 
 def pattern_index_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The full pattern table; with ``path`` it also replaces the stored index."""
-    built = patterns(spark, root)
-    if path:
-        PT.write_index(built, path)
-        return spark.read.parquet(path).select(*PT.PATTERN_COLUMNS)
-    return built.select(*PT.PATTERN_COLUMNS)
+    """Build the full pattern table and replace the stored index with it."""
+    path = path or f"{checkpoint_root(spark)}/tables/patterns-{uuid.uuid4().hex}"
+    PT.write_index(PT.build_patterns(candle_table(spark, root)), path)
+    return spark.read.parquet(path).select(*PT.PATTERN_COLUMNS)
 
 
 def pattern_index_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_blocked_search_equals_brute_force(spark):
     pats.append(("P", base + dt.timedelta(minutes=1000), base, pats[5][3]))
     pdf = spark.createDataFrame(pats, "pair string, window_start timestamp, available_at timestamp, vector array<float>")
     qdf = spark.createDataFrame(qs, "pair string, qid long, cutoff timestamp, vector array<float>")
-    got = nearest_patterns(qdf, pdf, k=5, strict=True, block_rows=64).collect()
+    got = nearest_patterns(qdf, pdf, k=5, strict=True, block_seconds=3600).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.qid, []).append((r.rank, r.window_start.replace(tzinfo=None), r.distance))
@@ -80,3 +80,20 @@ def test_blocked_search_equals_brute_force(spark):
         have = sorted(by_q.get(qid, []))
         assert [(a, b) for a, b, _ in have] == [(a, b) for a, b, _ in want]
         assert all(abs(x[2] - y[2]) < 1e-9 for x, y in zip(have, want))
+
+
+def test_rolling_vectors_equal_array_vectors(spark):
+    rng = np.random.default_rng(5)
+    closes = list(100 + np.cumsum(rng.normal(0, 0.5, 400))) + [7.0] * 70 + [98, 99, 100, 101, 102] * 14
+    numbered = PT.number_rows(candle_frame(spark, closes))
+    rolled = {r.rn: r for r in PT.rolling_vectors(numbered, block_rows=150, ahead=0).collect()}
+    arrays = {r.rn: r for r in PT.pattern_vectors(PT.with_windows(numbered, ahead=0, block_rows=150)).collect()}
+    for rn, a in arrays.items():
+        b = rolled[rn]
+        assert a.n_back == b.n_back
+        if a.n_back < 59:
+            continue
+        assert a.flat == b.flat, rn
+        assert abs(a.mean_price - b.mean_price) < 1e-9 * abs(a.mean_price)
+        assert abs(a.volatility - b.volatility) < 1e-9 * max(1.0, a.volatility)
+        assert np.allclose(a.vector, b.vector, atol=2e-6)
