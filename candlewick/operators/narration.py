@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.commentary import sentiment_of
+from candlewick.session import ship_package
 
 Model = Callable[[pd.DataFrame], pd.Series]
 
@@ -48,6 +49,7 @@ def _call(model: Model):
 def generate_narratives(prompts: DataFrame, previous: DataFrame, model: Model, as_of, model_name: str) -> DataFrame:
     """A narrative per pair: the model's reply to its prompt when usable,
     else the pair's previous narrative."""
+    ship_package(prompts.sparkSession)
     replies = prompts.mapInPandas(_call(model), _REPLY_SCHEMA)
     fresh = (replies.where(F.col("reply").isNotNull() & (F.col("reply") != ""))
              .select("pair", F.col("reply").alias("narrative"), F.lit(as_of).cast("timestamp").alias("timestamp"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.functions.columns import fresh_columns
-from candlewick.session import materialize
+from candlewick.session import materialize, ship_package
 
 DEFAULT_BLOCK_SECONDS = 7 * 86_400
 
@@ -89,6 +89,7 @@ def nearest_patterns(queries: DataFrame, patterns: DataFrame, k: int, strict: bo
     data; only block pairs whose earliest pattern precedes the latest
     cut-off are formed.
     """
+    ship_package(queries.sparkSession)
     block_us = block_seconds * 1_000_000
     q = materialize(fresh_columns(queries.select("pair", "qid", "cutoff", "vector"))
                     .withColumn("cutoff_us", F.unix_micros("cutoff"))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candlewick.session import ship_package
+
 STARTING_CASH = 1000.0
 TRADE_USD = 50.0
 SLIPPAGE = 0.0005
@@ -274,6 +276,7 @@ def _run(signals: DataFrame, grid: Sequence[tuple], groups: int, emit_rows: bool
     by_group: dict[int, list[tuple]] = {}
     for i, params in enumerate(grid):
         by_group.setdefault(i % groups, []).append(params)
+    ship_package(signals.sparkSession)
     prepared = (signals.select("pair", "timestamp", "price", "similarity", "avg_outcome", "avg_max_outcome")
                 .withColumn("ts_us", F.unix_micros("timestamp"))
                 .withColumn("grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))

@@ -64,3 +64,42 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``candlewick`` importable by Python workers, once per context.
+
+    Operators that run Python inside tasks (pandas UDFs, grouped maps,
+    stream state functions) need the package on every executor. When it is
+    not installed there (or a job is started from another folder), a zip of
+    the package is written to the shared checkpoint folder and added with
+    ``addPyFile``, which Spark distributes to the executors.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import os
+    import uuid
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex}/candlewick.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if "://" in target:
+        # Remote shared storage: the package is expected to be installed on executors.
+        _SHIPPED.add(key)
+        return
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
