@@ -252,7 +252,65 @@ SELECT pair, to_timestamp((epoch_us(event_time) // 60000000) * 60) AS minute, co
 FROM judged WHERE reason IS NULL GROUP BY ALL
 """
 
-VENDOR_CANDLE_DEDUP_SQL = r"""
+
+
+_TICKS_CTE = VALID_TICKS_SQL + r"""
+, ticks AS (
+  SELECT arrival_id, received_at, pair, price, event_time,
+         CASE WHEN bid_text IS NOT NULL AND regexp_full_match(bid_text, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN TRY_CAST(bid_text AS DOUBLE) END AS best_bid,
+         CASE WHEN ask_text IS NOT NULL AND regexp_full_match(ask_text, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN TRY_CAST(ask_text AS DOUBLE) END AS best_ask,
+         CASE WHEN vol_text IS NOT NULL AND regexp_full_match(vol_text, '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+              THEN TRY_CAST(vol_text AS DOUBLE) END AS volume_24h,
+         CASE WHEN seq_type IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(j, '$.sequence') AS BIGINT) END AS sequence
+  FROM judged WHERE reason IS NULL
+), flagged AS (
+  SELECT *, coalesce(sequence <= coalesce(max(sequence) OVER (PARTITION BY pair ORDER BY received_at, arrival_id
+                                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1),
+                     false) AS is_duplicate
+  FROM ticks
+)
+"""
+
+SEQUENCE_DEDUP_SQL = _TICKS_CTE + r"""
+SELECT arrival_id, pair, sequence, event_time, is_duplicate FROM flagged
+"""
+
+INGEST_COUNTS_SQL = _TICKS_CTE + r"""
+SELECT pair, count(*) AS received, count(*) FILTER (WHERE NOT is_duplicate) AS accepted,
+       count(*) FILTER (WHERE is_duplicate) AS duplicates
+FROM flagged GROUP BY pair
+"""
+
+LATEST_QUOTES_SQL = _TICKS_CTE + r"""
+SELECT pair,
+       arg_max(price, (received_at, arrival_id)) FILTER (WHERE price IS NOT NULL) AS price,
+       arg_max(best_bid, (received_at, arrival_id)) FILTER (WHERE best_bid IS NOT NULL) AS best_bid,
+       arg_max(best_ask, (received_at, arrival_id)) FILTER (WHERE best_ask IS NOT NULL) AS best_ask,
+       arg_max(volume_24h, (received_at, arrival_id)) FILTER (WHERE volume_24h IS NOT NULL) AS volume_24h,
+       arg_max(best_ask - best_bid, (received_at, arrival_id))
+         FILTER (WHERE best_bid IS NOT NULL AND best_ask IS NOT NULL) AS spread,
+       arg_max(event_time, (received_at, arrival_id)) AS last_event_time
+FROM flagged WHERE NOT is_duplicate GROUP BY pair
+"""
+
+QUOTE_SPREAD_SQL = _TICKS_CTE + r"""
+SELECT arrival_id, pair, event_time, best_bid, best_ask, best_ask - best_bid AS spread FROM ticks
+"""
+
+CANDLES_HOURLY_SQL = CANDLES_1M_SQL.replace("60000000) * 60", "3600000000) * 3600").replace(
+    "INTERVAL 60 SECOND", "INTERVAL 3600 SECOND")
+
+FEED_FRESHNESS_SQL = _TICKS_CTE + r"""
+, cut AS (SELECT max(received_at) AS t FROM feed_messages)
+SELECT pair, max(event_time) AS last_event_time,
+       (epoch_us((SELECT t FROM cut)) - epoch_us(max(event_time))) / 1e6 AS lag_seconds,
+       (epoch_us((SELECT t FROM cut)) - epoch_us(max(event_time))) / 1e6 > 60 AS stale
+FROM ticks WHERE event_time <= (SELECT t FROM cut) GROUP BY pair
+"""
+
+_VENDOR_ROWS_CTE = r"""
 WITH elements AS (
   SELECT v.request_id, v.pair, v.fetched_at, e.pos, e.el
   FROM vendor_candles v,
@@ -270,8 +328,58 @@ WITH elements AS (
 ), first_in_body AS (
   SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY request_id, window_start ORDER BY pos) = 1
 )
+"""
+
+VENDOR_CANDLE_DEDUP_SQL = _VENDOR_ROWS_CTE + r"""
 SELECT request_id, pair, window_start, window_start + INTERVAL 60 SECOND AS window_end, open, high, low, close,
        CAST(1 AS BIGINT) AS tick_count
 FROM first_in_body
 QUALIFY row_number() OVER (PARTITION BY pair, window_start ORDER BY fetched_at, request_id) = 1
 """
+
+VENDOR_CANDLE_NORMALIZE_SQL = _VENDOR_ROWS_CTE + r"""
+SELECT request_id, pair, window_start, window_start + INTERVAL 60 SECOND AS window_end, open, high, low, close,
+       CAST(1 AS BIGINT) AS tick_count
+FROM first_in_body
+"""
+
+BACKFILL_IMPORT_SQL = "WITH live AS (" + CANDLES_1M_SQL + "), vendor AS (" + VENDOR_CANDLE_DEDUP_SQL + r""")
+SELECT pair, window_start, window_end, open, high, low, close, tick_count, 'live' AS source FROM live
+UNION ALL
+SELECT v.pair, v.window_start, v.window_end, v.open, v.high, v.low, v.close, v.tick_count, 'vendor'
+FROM vendor v ANTI JOIN live l ON v.pair = l.pair AND v.window_start = l.window_start
+"""
+
+RECENT_CANDLES_SQL = "WITH candle_table AS (" + BACKFILL_IMPORT_SQL + r""")
+SELECT pair, window_start, open, high, low, close, tick_count,
+       CAST(row_number() OVER (PARTITION BY pair ORDER BY window_start DESC) AS INTEGER) AS rn
+FROM candle_table QUALIFY rn <= 60
+"""
+
+CANDLE_RANGE_SQL = "WITH candle_table AS (" + BACKFILL_IMPORT_SQL + r""")
+SELECT window_start, open, high, low, close, tick_count AS volume
+FROM candle_table
+WHERE pair = 'KRX-USD' AND window_start >= TIMESTAMPTZ '2026-03-03 11:00:00+00'
+  AND window_start <= TIMESTAMPTZ '2026-03-03 12:00:00+00'
+"""
+
+TRAIN_TEST_SPLIT_SQL = "WITH candle_table AS (" + BACKFILL_IMPORT_SQL + r"""), starts AS (
+  SELECT window_start, row_number() OVER (ORDER BY window_start) - 1 AS i FROM (SELECT DISTINCT window_start FROM candle_table)
+), cutoff AS (
+  SELECT window_start AS c FROM starts WHERE i = (SELECT CAST(floor(count(*) * 0.7) AS BIGINT) FROM starts)
+)
+SELECT pair, window_start, close, CASE WHEN window_start <= (SELECT c FROM cutoff) THEN 'train' ELSE 'test' END AS split
+FROM candle_table
+"""
+
+FEED_INGEST_ARCHIVE_SQL = _TICKS_CTE + r"""
+SELECT arrival_id, pair, price, best_bid, best_ask, volume_24h, event_time, sequence,
+       strftime(timezone('UTC', event_time), '%Y-%m-%d') AS dt
+FROM ticks
+"""
+
+HOT_TICK_LOG_SQL = _TICKS_CTE + r"""
+SELECT arrival_id, pair, price, best_bid, best_ask, volume_24h,
+       make_timestamptz((epoch_us(event_time) // 1000) * 1000) AS event_time, sequence
+FROM ticks
+"""

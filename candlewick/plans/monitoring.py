@@ -81,3 +81,20 @@ FROM narratives
 WHERE completed_at IS NOT NULL AND reply IS NOT NULL AND reply <> ''
 QUALIFY row_number() OVER (PARTITION BY pair ORDER BY completed_at DESC, reply_id DESC) = 1
 """
+
+COUNTER_RATE_SQL = r"""
+WITH c AS (
+  SELECT metric, pair, instance, ts, value,
+         lag(value) OVER w AS pv, lag(ts) OVER w AS pt
+  FROM metric_samples WHERE metric LIKE '%\_total' ESCAPE '\'
+  WINDOW w AS (PARTITION BY metric, pair, instance ORDER BY ts)
+), inc AS (
+  SELECT metric, pair, instance, ts, CASE WHEN value < pv THEN value ELSE value - pv END AS increase,
+         (epoch_us(ts) - epoch_us(pt)) / 1e6 AS dt
+  FROM c WHERE pv IS NOT NULL
+)
+SELECT metric, pair, instance, ts, increase, increase / dt AS rate_per_second,
+       sum(increase) OVER (PARTITION BY metric, pair, instance ORDER BY epoch_us(ts)
+                           RANGE BETWEEN 299999999 PRECEDING AND CURRENT ROW) / 300.0 AS rate_5m
+FROM inc
+"""
