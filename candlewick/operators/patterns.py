@@ -206,6 +206,7 @@ def index_stats(patterns: DataFrame) -> DataFrame:
 
 
 def write_index(patterns: DataFrame, path: str) -> None:
-    """Replace the pattern table as a whole, partitioned by pair."""
-    (patterns.select(*PATTERN_COLUMNS, "outcome_end").repartition("pair")
+    """Replace the pattern table as a whole, partitioned by pair; range
+    partitioning keeps a hot pair from being written by one task."""
+    (patterns.select(*PATTERN_COLUMNS, "outcome_end").repartitionByRange("pair", "window_start")
      .write.mode("overwrite").partitionBy("pair").parquet(path))

@@ -25,9 +25,14 @@ ARCHIVE_SCHEMA = T.StructType([
 
 def write_archive(ticks: DataFrame, path: str, mode: str = "append") -> None:
     """Append ticks partitioned by UTC day, zstd-compressed, sorted by pair
-    and time inside each file so readers can skip row groups."""
+    and time inside each file so readers can skip row groups.
+
+    Range partitioning on (dt, pair, event_time) samples the data to cut
+    balanced tasks, so a busy day or a hot pair is split over many files
+    instead of landing in one task.
+    """
     (ticks.select(*TICK_COLUMNS)
-     .repartition("dt")
+     .repartitionByRange("dt", "pair", "event_time")
      .sortWithinPartitions("dt", "pair", "event_time")
      .write.mode(mode).partitionBy("dt").option("compression", "zstd").parquet(path))
 
