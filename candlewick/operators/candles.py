@@ -69,9 +69,15 @@ def recent_candles(candle_table: DataFrame, n: int = 60) -> DataFrame:
 
 def combine_live_and_vendor(live: DataFrame, vendor: DataFrame) -> DataFrame:
     """The candle table: live candles plus vendor candles for minutes the
-    live feed lacks. Live wins on a shared (pair, minute)."""
-    live_rows = live.select(*CANDLE_COLUMNS, F.lit("live").alias("source"))
-    vendor_rows = (vendor.select(*CANDLE_COLUMNS)
-                   .join(live.select("pair", "window_start"), ["pair", "window_start"], "left_anti")
-                   .select(*CANDLE_COLUMNS, F.lit("vendor").alias("source")))
-    return live_rows.unionByName(vendor_rows)
+    live feed lacks. Live wins on a shared (pair, minute).
+
+    One union and a first-row-per-key limit (planned as a partial
+    ``WindowGroupLimit`` before the shuffle) instead of an anti-join, so
+    the live candles, and the raw feed behind them, are computed once.
+    """
+    from pyspark.sql import Window
+    both = (live.select(*CANDLE_COLUMNS, F.lit("live").alias("source"), F.lit(0).alias("_prio"))
+            .unionByName(vendor.select(*CANDLE_COLUMNS, F.lit("vendor").alias("source"), F.lit(1).alias("_prio"))))
+    first = Window.partitionBy("pair", "window_start").orderBy("_prio")
+    return (both.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+            .drop("_n", "_prio"))

@@ -100,9 +100,13 @@ def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
     return Q.feed_freshness(ticks(spark, root), as_of_col)
 
 
-def vendor_normalized(spark: SparkSession, root: str) -> DataFrame:
+def vendor_responses(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return V.normalize(read_table(spark, root, "vendor_candles"))
+    return read_table(spark, root, "vendor_candles")
+
+
+def vendor_normalized(spark: SparkSession, root: str) -> DataFrame:
+    return V.normalize(vendor_responses(spark, root))
 
 
 def vendor_candle_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -112,12 +116,12 @@ def vendor_candle_normalize(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_candle_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One vendor candle per pair and minute, earliest fetch winning."""
-    return V.dedup(vendor_normalized(spark, root))
+    return V.dedup(vendor_responses(spark, root))
 
 
 def candle_table(spark: SparkSession, root: str) -> DataFrame:
     """Live one-minute candles plus vendor history for minutes the feed lacks."""
-    return C.combine_live_and_vendor(candles_1m(spark, root), V.dedup(vendor_normalized(spark, root)))
+    return C.combine_live_and_vendor(candles_1m(spark, root), V.dedup(vendor_responses(spark, root)))
 
 
 def backfill_import(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -130,7 +134,7 @@ def backfill_import(spark: SparkSession, root: str, table_path: str | None = Non
     """
     table_path = table_path or f"{checkpoint_root(spark)}/tables/candle-table-{uuid.uuid4().hex}"
     write_candle_table_part(candles_1m(spark, root), table_path, "live")
-    write_candle_table_part(V.dedup(vendor_normalized(spark, root)), table_path, "vendor")
+    write_candle_table_part(V.dedup(vendor_responses(spark, root)), table_path, "vendor")
     return read_candle_table(spark, table_path)
 
 

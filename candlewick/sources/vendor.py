@@ -16,13 +16,9 @@ VENDOR_COLUMNS = ["request_id", "pair", "window_start", "window_end", "open", "h
                   "tick_count"]
 
 
-def normalize(responses: DataFrame) -> DataFrame:
-    """One candle row per well-formed element of every 200 response.
-
-    An element counts when it is an array of six numbers. When one body
-    lists an epoch twice only its first occurrence counts. ``tick_count`` is
-    1 and the vendor volume is dropped.
-    """
+def elements(responses: DataFrame) -> DataFrame:
+    """Every well-formed element of every 200 response, with its position
+    in the body; an element counts when it is an array of six numbers."""
     ok = responses.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     body = F.try_parse_json(F.col("body"))
     elements = F.try_variant_get(body, "$", "array<variant>")
@@ -40,19 +36,26 @@ def normalize(responses: DataFrame) -> DataFrame:
                     F.timestamp_micros((nums[0] * 1_000_000).cast("long")).alias("window_start"),
                     nums[1].alias("low"), nums[2].alias("high"), nums[3].alias("open"),
                     nums[4].alias("close")))
+    return rows.select("request_id", "pair", "fetched_at", "pos", "window_start",
+                       (F.col("window_start") + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
+                       "open", "high", "low", "close", F.lit(1).cast("long").alias("tick_count"))
+
+
+def normalize(responses: DataFrame) -> DataFrame:
+    """One candle row per well-formed element of every 200 response; when
+    one body lists an epoch twice only its first occurrence counts.
+    ``tick_count`` is 1 and the vendor volume is dropped."""
     first_in_body = Window.partitionBy("request_id", "window_start").orderBy("pos")
-    return (rows.withColumn("_n", F.row_number().over(first_in_body)).where(F.col("_n") == 1)
-            .select("request_id", "pair", "window_start",
-                    (F.col("window_start") + F.expr("INTERVAL 60 SECONDS")).alias("window_end"),
-                    "open", "high", "low", "close", F.lit(1).cast("long").alias("tick_count"),
-                    "fetched_at"))
+    return (elements(responses).withColumn("_n", F.row_number().over(first_in_body)).where(F.col("_n") == 1)
+            .drop("_n", "pos"))
 
 
-def dedup(normalized: DataFrame) -> DataFrame:
+def dedup(responses: DataFrame) -> DataFrame:
     """One vendor candle per pair and minute: the earliest fetched response
-    wins, then the smallest request id."""
-    w = Window.partitionBy("pair", "window_start").orderBy("fetched_at", "request_id")
-    return (normalized.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    wins, then the smallest request id, then the first occurrence in its
+    body. One window, planned as a partial limit before the shuffle."""
+    w = Window.partitionBy("pair", "window_start").orderBy("fetched_at", "request_id", "pos")
+    return (elements(responses).withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .select(*VENDOR_COLUMNS))
 
 
