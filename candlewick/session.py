@@ -55,15 +55,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a Parquet table in the shared checkpoint
+    folder and continue from that table.
 
     Used at stage boundaries whose result feeds several branches of a plan
-    (the candle table, the pattern index): without it each branch would
-    recompute the whole input chain. A reliable checkpoint, unlike a local
-    one, survives the loss of the executors that computed it.
+    (the candle table, the pattern index, the signal table): without it each
+    branch would recompute the whole input chain. The table cuts the
+    lineage, survives the loss of the executors that computed it, and later
+    stages read only the columns they need.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 _SHIPPED: set[int] = set()
