@@ -102,7 +102,7 @@ def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 def vendor_responses(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "vendor_candles")
+    return spread_small_scan(read_table(spark, root, "vendor_candles"))
 
 
 def vendor_normalized(spark: SparkSession, root: str) -> DataFrame:
