@@ -10,7 +10,7 @@ def evaluate_once(df: DataFrame, *columns: Column) -> DataFrame:
     """Append ``columns`` computed exactly once per row.
 
     Catalyst freely inlines a projected expression into every later
-    reference, and pushes filters below projections by substituting the
+    use of its alias, and pushes filters below projections by substituting the
     expression. For cheap expressions that is right; for a JSON parse or an
     array aggregate it multiplies the work (a filter on a statistic would
     recompute it, and a lambda over an array would recompute an inlined

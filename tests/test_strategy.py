@@ -10,7 +10,7 @@ from helpers import ts
 SIG = "pair string, timestamp timestamp, price double, similarity double, avg_outcome double, avg_max_outcome double"
 
 
-def reference_loop(signals, enter=0.20, exit_=0.10, min_out=0.1, viab=1.5):
+def independent_loop(signals, enter=0.20, exit_=0.10, min_out=0.1, viab=1.5):
     """An independent, plain-Python reading of the strategy rules."""
     cash, pos, snap, breaker, day = 1000.0, {}, 1000.0, False, None
     rows, trips, fees, peak, mdd = [], [], 0.0, 1000.0, 0.0
@@ -91,7 +91,7 @@ def test_kernel_matches_independent_loop(spark):
     for seed in (1, 2):
         sig = random_signals(seed)
         df = spark.createDataFrame(sig, SIG)
-        rows, trips, cash, fees, mdd = reference_loop(sig)
+        rows, trips, cash, fees, mdd = independent_loop(sig)
         got = ST.simulate(df).orderBy("seq").collect()
         want_actions = [(r[0], r[1], r[2]) for r in rows]
         assert [(g.timestamp.replace(tzinfo=dt.timezone.utc), g.pair, g.action) for g in got] == want_actions
