@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from candlewick.operators import patterns as PT
 from candlewick.operators.neighbors import nearest_patterns

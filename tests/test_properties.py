@@ -5,7 +5,6 @@ import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import ledger as L

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from candlewick.operators import strategy as ST
 from helpers import ts
