@@ -109,7 +109,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
