@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import os
+import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +51,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candlewick-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -64,8 +70,6 @@ def materialize(df: DataFrame) -> DataFrame:
     lineage, survives the loss of the executors that computed it, and later
     stages read only the columns they need.
     """
-    import uuid
-
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
@@ -79,33 +83,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``candlewick`` importable by Python workers, once per context.
 
     Operators that run Python inside tasks (pandas UDFs, grouped maps,
-    stream state functions) need the package on every executor. When it is
-    not installed there (or a job is started from another folder), a zip of
-    the package is written to the shared checkpoint folder and added with
-    ``addPyFile``, which Spark distributes to the executors.
+    stream state functions) need the package on every executor. A zip of it is
+    made beside the Spark driver and handed over with ``addPyFile``, which
+    serves it to the executors wherever they run.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
-    import os
-    import uuid
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/pyfiles-{uuid.uuid4().hex}/candlewick.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" in target:
-        # Remote shared storage: the package is expected to be installed on executors.
-        _SHIPPED.add(key)
-        return
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(target)
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.TemporaryDirectory(prefix="candlewick-code-")
+    atexit.register(folder.cleanup)
+    sc.addPyFile(shutil.make_archive(os.path.join(os.path.realpath(folder.name), "candlewick"), "zip",
+                                     os.path.dirname(package), os.path.basename(package)))
     _SHIPPED.add(key)
