@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUBSETS = 16
-MEMBERSHIP = 8  # a subset holds each term with a chance of one in so many
+SUBSETS = 32
+MEMBERSHIP = 32  # a subset holds each term with a chance of one in so many
 
 
 def terms(text: Column) -> Column:
