@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUBSETS = 32
-MEMBERSHIP = 32  # a subset holds each term with a chance of one in so many
+SUBSETS = 32  # a power of two
 
 
 def terms(text: Column) -> Column:
@@ -44,19 +43,17 @@ def fingerprint(text: Column, lexicon: list[int]) -> Column:
     all of their terms instead, so equal texts have equal fingerprints and a
     null text that of an empty one.
     """
-    every = F.array_sort(terms(text))
-    known = F.filter(every, lambda term: term.isin(lexicon)) if lexicon else F.array().cast("array<bigint>")
-
-    def hashes(found: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.lit(SUBSETS)), lambda subset: hashed(
-            F.filter(found, lambda term: F.pmod(F.xxhash64(term, subset), F.lit(MEMBERSHIP)) == 0)))
-
-    def hashed(found: Column) -> Column:
-        return F.when(F.size(found) > 0, F.xxhash64(found))
-
-    # Transforming a one-element array names the filtered terms, so they are computed once.
-    return F.transform(F.array(F.struct(known.alias("known"), every.alias("every"))), lambda t: F.when(
-        F.size(t["known"]) > 0, hashes(t["known"])).otherwise(F.array_repeat(F.xxhash64(t["every"]), SUBSETS)))[0]
+    def subsets(known: Column) -> Column:
+        # The lowest bits of a term's hash deal it to a random subset.
+        numbers = F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long"))
+        return F.transform(F.transform(numbers, lambda number: F.filter(
+            known, lambda term: term.bitwiseAND(F.lit(SUBSETS - 1)) == number)),
+            lambda found: F.when(F.size(found) > 0, F.xxhash64(found)))
+
+    # Transforming a one-element array names a value, so that it is computed once.
+    return F.transform(F.array(F.array_sort(terms(text))), lambda every: F.transform(
+        F.array(F.filter(every, lambda term: term.isin(lexicon))), lambda known: F.when(
+            F.size(known) > 0, subsets(known)).otherwise(F.array_repeat(F.xxhash64(every), SUBSETS)))[0])[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
