@@ -132,7 +132,7 @@ def _usable(vector: Column) -> Column:
             & F.exists(doubles, lambda x: x != 0))
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 16_384, id_col: str = "vec_id",
+def build_index(vectors: DataFrame, shard_rows: int = 8192, id_col: str = "vec_id",
                 vector_col: str = "embedding") -> DataFrame:
     """Index every usable vector: one row ``(dimension, shard, ids, positions,
     vectors, top, layers)`` per shard, arrays as raw bytes, written to the
