@@ -19,7 +19,7 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 def parse_json_object(text: Column) -> Column:
     """VARIANT of the text when it is a JSON object, else null."""
-    return F.when(F.ltrim(text).startswith("{"), F.try_parse_json(text))
+    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(text))
 
 
 def field(v: Column, name: str) -> Column:
@@ -51,4 +51,5 @@ def field_is_number(v: Column, name: str) -> Column:
 
 def decimal_text_to_double(text: Column) -> Column:
     """Double of numeric text, null for anything that is not a finite number."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)

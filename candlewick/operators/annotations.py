@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.commentary import usable
-
 
 def annotation_events(alerts: DataFrame, replies: DataFrame, trades: DataFrame) -> DataFrame:
     """Match alerts, narratives and cleared trades as tagged text events;
@@ -19,11 +17,11 @@ def annotation_events(alerts: DataFrame, replies: DataFrame, trades: DataFrame)
         F.format_string("%s matches the pattern of %s at similarity %.4f (then %+.4f%%)", F.col("pair"),
                         F.date_format("match_start", "yyyy-MM-dd HH:mm"), F.col("similarity"),
                         F.col("outcome_pct")).alias("text"))
-    narrative = usable(replies).select(
+    narrative = replies.where(F.col("reply") != "").select(
         F.lit("narrative").alias("kind"), F.col("reply_id").cast("string").alias("source_id"),
         F.col("completed_at").alias("event_time"), "pair",
         F.array(F.lit("narrative"), F.lower("pair")).alias("tags"),
-        F.concat(F.col("pair"), F.lit(": "), F.substring(F.btrim("reply"), 1, 280)).alias("text"))
+        F.concat(F.col("pair"), F.lit(": "), F.btrim("reply")).alias("text"))
     trade = trades.select(
         F.lit("trade").alias("kind"), F.col("trade_id").alias("source_id"), "event_time", "pair",
         F.array(F.lit("trade"), F.lower("side"), F.lower("pair")).alias("tags"),

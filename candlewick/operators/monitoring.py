@@ -86,18 +86,19 @@ def sample_prices(samples: DataFrame, start: Column, end: Column, step_seconds:
 
 
 def price_trend(sampled: DataFrame, threshold_pct: float = 0.05) -> DataFrame:
-    """Trend over a window of grid samples: change, range and direction."""
+    """Trend over a window of grid samples: change, range and direction. The
+    percentages are null, and the direction flat, if the first price was 0."""
     per_pair = (sampled.groupBy("pair")
                 .agg(F.count(F.lit(1)).alias("_n"),
                      F.min_by("value", "point").alias("first"), F.max_by("value", "point").alias("last"),
                      F.max("value").alias("high"), F.min("value").alias("low"))
                 .where(F.col("_n") >= 2))
-    change = (F.col("last") - F.col("first")) / F.col("first") * 100
+    change = F.try_divide(F.col("last") - F.col("first"), F.col("first")) * 100
     direction = (F.when(change > threshold_pct, F.lit("rising"))
                  .when(change < -threshold_pct, F.lit("falling")).otherwise(F.lit("flat")))
     return per_pair.select(
         "pair", F.round("last", 2).alias("current"), F.round("first", 2).alias("price_15m_ago"),
         F.round(change, 3).alias("change_pct"), F.round("high", 2).alias("high_15m"),
         F.round("low", 2).alias("low_15m"),
-        F.round((F.col("high") - F.col("low")) / F.col("first") * 100, 3).alias("volatility_pct"),
+        F.round(F.try_divide(F.col("high") - F.col("low"), F.col("first")) * 100, 3).alias("volatility_pct"),
         direction.alias("direction"))

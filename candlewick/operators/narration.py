@@ -8,6 +8,7 @@ is missing, empty or failed keeps the pair's previous narrative.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.commentary import sentiment_of
-from candlewick.session import ship_package
+from candlewick.session import materialize, ship_package
+
+logger = logging.getLogger(__name__)
 
 Model = Callable[[pd.DataFrame], pd.Series]
 
@@ -38,11 +41,14 @@ def rule_based_model(prompts: pd.DataFrame) -> pd.Series:
 def _call(model: Model):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            try:
-                replies = model(batch)
-            except Exception:
-                replies = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-            yield pd.DataFrame({"pair": batch["pair"], "reply": replies.reindex(batch.index)})
+            replies = []
+            for i in range(len(batch)):
+                try:
+                    replies.append(model(batch.iloc[[i]]).iloc[0])
+                except Exception as failure:  # whatever the model raises, the other prompts go on
+                    logger.warning("no narrative for %s: %s", batch["pair"].iloc[i], failure)
+                    replies.append(None)
+            yield pd.DataFrame({"pair": batch["pair"].to_numpy(), "reply": pd.Series(replies, dtype=object)})
     return run
 
 
@@ -50,7 +56,8 @@ def generate_narratives(prompts: DataFrame, previous: DataFrame, model: Model, a
     """A narrative per pair: the model's reply to its prompt when usable,
     else the pair's previous narrative."""
     ship_package(prompts.sparkSession)
-    replies = prompts.mapInPandas(_call(model), _REPLY_SCHEMA)
+    # Written once: replies can differ from call to call, and are read twice below.
+    replies = materialize(prompts.mapInPandas(_call(model), _REPLY_SCHEMA))
     fresh = (replies.where(F.col("reply").isNotNull() & (F.col("reply") != ""))
              .select("pair", F.col("reply").alias("narrative"), F.lit(as_of).cast("timestamp").alias("timestamp"),
                      F.lit("generated").alias("origin"), F.lit(model_name).alias("model")))

@@ -189,11 +189,16 @@ def build_patterns(candle_table: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS
         (F.col("n_back") == WINDOW - 1) & (F.col("n_ahead") == HORIZON))
     v = full.where(~F.col("flat"))
     last = F.col("close")
+
+    def change(later: str) -> Column:
+        """Change from the last close in percent, null if that was 0."""
+        return F.round(F.try_divide(F.col(later) - last, last) * 100, 4)
+
     return v.select(
         "pair", F.col("first_start").alias("window_start"), "window_end", "vector", "volatility", "mean_price",
-        F.round((F.col("fwd_close") - last) / last * 100, 4).alias("outcome_pct"),
-        F.round((F.col("fwd_max") - last) / last * 100, 4).alias("outcome_max_pct"),
-        F.round((F.col("fwd_min") - last) / last * 100, 4).alias("outcome_min_pct"),
+        change("fwd_close").alias("outcome_pct"),
+        change("fwd_max").alias("outcome_max_pct"),
+        change("fwd_min").alias("outcome_min_pct"),
         F.col("fwd_end").alias("outcome_end"))
 
 

@@ -280,7 +280,7 @@ def _run(signals: DataFrame, grid: Sequence[tuple], groups: int, emit_rows: bool
     prepared = (signals.select("pair", "timestamp", "price", "similarity", "avg_outcome", "avg_max_outcome")
                 .withColumn("ts_us", F.unix_micros("timestamp"))
                 .withColumn("grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-                .repartition(groups, "grp")
+                .repartitionById(groups, F.col("grp"))
                 .sortWithinPartitions("grp", "ts_us", "pair"))
     schema = TRADE_SCHEMA if emit_rows else REPORT_SCHEMA
     return prepared.mapInPandas(_kernel(by_group, emit_rows), schema)
@@ -301,19 +301,16 @@ def report(signals: DataFrame, params: dict | None = None) -> DataFrame:
     return _run(signals, grid, 1, emit_rows=False).drop("param_id")
 
 
-MAX_GROUPS = 32
-
-
 def sweep(signals: DataFrame, grid: Sequence[tuple] | None = None, groups: int | None = None) -> DataFrame:
     """The report of every parameter set of the grid, evaluated in parallel
     groups over one shared signal table.
 
     Each group reads the whole signal table once, so the number of groups
     trades parallelism against copies of the signals: by default one per
-    core, at most 32, never one per parameter set.
+    core, and at most one per parameter set.
     """
     grid = list(grid or parameter_grid())
-    groups = groups or min(MAX_GROUPS, signals.sparkSession.sparkContext.defaultParallelism)
+    groups = groups or signals.sparkSession.sparkContext.defaultParallelism
     reports = _run(signals, grid, groups, emit_rows=False)
     params = signals.sparkSession.createDataFrame(grid, PARAM_SCHEMA)
     return params.join(reports, "param_id")

@@ -15,7 +15,7 @@ from candlewick.session import checkpoint_root, use_utc
 from candlewick.sources import archive as A
 from candlewick.sources import feed as FEED
 from candlewick.sources import vendor as V
-from candlewick.sources.tables import read_table, spread_small_scan
+from candlewick.sources.tables import read_table
 
 DEFAULT_PAIR = "KRX-USD"
 DEFAULT_AS_OF = "2026-03-03 12:00:00+00:00"
@@ -24,7 +24,7 @@ DEFAULT_DAY = "2026-03-02"
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_scan(read_table(spark, root, "feed_messages"))
+    return read_table(spark, root, "feed_messages")
 
 
 def ticks(spark: SparkSession, root: str, keep_received_at: bool = False) -> DataFrame:
@@ -102,7 +102,7 @@ def feed_freshness(spark: SparkSession, root: str, as_of: str | None = None) ->
 
 def vendor_responses(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_scan(read_table(spark, root, "vendor_candles"))
+    return read_table(spark, root, "vendor_candles")
 
 
 def vendor_normalized(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import commentary as CM
 from candlewick.operators import monitoring as M
 from candlewick.session import use_utc
-from candlewick.sources.tables import read_table, spread_small_scan
+from candlewick.sources.tables import read_table
 
 DEFAULT_AS_OF = "2026-03-03 12:00:00+00:00"
 DEFAULT_START = "2026-03-03 11:45:00+00:00"
@@ -16,7 +16,7 @@ DEFAULT_START = "2026-03-03 11:45:00+00:00"
 
 def samples(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return spread_small_scan(read_table(spark, root, "metric_samples"))
+    return read_table(spark, root, "metric_samples")
 
 
 def series_summary(spark: SparkSession, root: str) -> DataFrame:

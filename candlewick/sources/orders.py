@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import jsonfns as J
@@ -24,13 +24,18 @@ def parse_orders(messages: DataFrame) -> DataFrame:
     order_id = J.field_text(v, "order_id")
     pair = J.field_text(v, "pair")
     event_time = parse_iso_default_utc(J.field_text(v, "time"))
+
+    def holds(check: Column) -> Column:
+        """The check, failed where the field is missing."""
+        return F.coalesce(check, F.lit(False))
+
     reason = (F.when(v.isNull(), F.lit("bad_json"))
-              .when(~(F.schema_of_variant(J.field(v, "order_id")) == F.lit("STRING")) | (order_id == F.lit("")),
+              .when(~holds((F.schema_of_variant(J.field(v, "order_id")) == F.lit("STRING")) & (order_id != F.lit(""))),
                     F.lit("no_order_id"))
-              .when(~J.field_is_integer(v, "portfolio_id"), F.lit("no_portfolio"))
+              .when(~holds(J.field_is_integer(v, "portfolio_id")), F.lit("no_portfolio"))
               .when(pair.isNull() | (pair == F.lit("")), F.lit("no_pair"))
-              .when(~J.field_is_number(v, "price"), F.lit("bad_price"))
-              .when(~J.field_is_number(v, "quantity"), F.lit("bad_quantity"))
+              .when(~holds(J.field_is_number(v, "price")), F.lit("bad_price"))
+              .when(~holds(J.field_is_number(v, "quantity")), F.lit("bad_quantity"))
               .when(event_time.isNull(), F.lit("bad_time")))
     fields = (
         reason.alias("reason"),

@@ -93,28 +93,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
-    import os
-    if os.path.isdir(path):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
         return reader.parquet(path)
     # A single-file table: watch its folder and keep only that file.
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a batch scan that arrives in fewer splits than there are cores.
-
-    A large landed table arrives in many splits and is left alone. A table
-    stored as one big row group would otherwise be parsed by one task, so it
-    is dealt round-robin over the default parallelism first.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

@@ -77,3 +77,13 @@ def test_round_trips_across_day_blocks(spark):
         if a.side == "BUY":
             want[a.trade_id] = b.trade_id if b is not None and b.pair == a.pair and b.side != "BUY" else None
     assert got == want
+
+
+def test_orders_lacking_a_required_field_are_rejected(spark):
+    whole = {"order_id": "a", "portfolio_id": 1, "pair": "BTC-USD", "side": "BUY", "price": 10.0, "quantity": 1.0,
+             "time": "2026-03-02T00:00:00+00:00"}
+    missing = {"order_id": "no_order_id", "portfolio_id": "no_portfolio", "pair": "no_pair", "price": "bad_price",
+               "quantity": "bad_quantity", "time": "bad_time"}
+    messages = feed_frame(spark, [json.dumps({k: v for k, v in whole.items() if k != gone}) for gone in [*missing, None]])
+    reasons = [r.reason for r in O.order_rejects(messages).orderBy("arrival_id").collect()]
+    assert reasons == list(missing.values()) and O.valid_orders(messages).count() == 1

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import quotes as Q
 from candlewick.sources import feed as FEED
-from candlewick.sources.tables import SCHEMAS
+from candlewick.sources.tables import SCHEMAS, read_table_stream
 from candlewick.streaming import jobs as J
 from helpers import naive, ticker, ts
 
@@ -69,9 +69,7 @@ def test_dedup_and_quotes_streams_equal_batch_whatever_the_cuts(spark, data_root
         assert got == expect
         J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck2").awaitTermination()
         updates = spark.read.parquet(f"{root}/quotes")
-        last = (updates.groupBy("pair").agg(F.max_by(F.struct("price", "best_bid", "best_ask", "spread"),
-                                                     F.struct("last_event_time", "emitted_at")).alias("q"))
-                .select("pair", "q.*").collect())
+        last = J.current_quotes(updates).collect()
         assert {r.pair for r in last} == set(quotes)
         for r in last:
             want = quotes[r.pair]
@@ -97,3 +95,21 @@ def test_ingest_restart_repeats_nothing(spark, data_root):
     assert hot.count() == valid.count()
     assert archive.count() + rejects.count() == len(rows)
     assert os.path.isdir(f"{root}/archive/dt=2026-03-02")
+
+
+def test_latest_quote_is_the_newest_arrival_across_batches(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    for batch, (price, time) in enumerate([("1.0", "2026-03-02T00:05:00Z"), ("2.0", "2026-03-02T00:01:00Z")]):
+        land(spark, f"{root}/in", batch, [(batch, ts("2026-03-02 00:10:00"), ticker("BTC-USD", price, time, seq=batch + 1))])
+        J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck").awaitTermination()
+    assert [r.price for r in J.current_quotes(spark.read.parquet(f"{root}/quotes")).collect()] == [2.0]
+
+
+def test_directory_tables_stream_whole_from_a_uri(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    rows = [(i, ts("2026-03-02 00:00:00"), "{}") for i in range(5)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{root}/feed_messages.parquet")
+    query = (read_table_stream(spark, f"file://{root}", "feed_messages").writeStream.format("parquet")
+             .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start(f"{root}/out"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{root}/out").count() == 5
