@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import candles as C
 from candlewick.operators import quotes as Q
+from candlewick.operators import upkeep as U
 from candlewick.operators.replay import replay_schedule
-from candlewick.session import checkpoint_root, use_utc
+from candlewick.session import checkpoint_root, materialize, use_utc
 from candlewick.sources import archive as A
 from candlewick.sources import feed as FEED
 from candlewick.sources import vendor as V
@@ -191,6 +192,29 @@ def archive_replay(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pairs
     return spark.read.parquet(topic).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
 
 
+def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor requests still needed for a complete history of every pair."""
+    return U.backfill_plan(vendor_responses(spark, root), ticks(spark, root).select("pair"))
+
+
+def candle_repair(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Correct the stored candles of minutes that closed before all of their
+    ticks had arrived, and list them.
+
+    ``table_path`` is a candle table partitioned by day. Without one, the
+    candles as the live feed closed them are stored first.
+    """
+    arrived = materialize(ticks(spark, root, keep_received_at=True)
+                          .select("arrival_id", "received_at", "pair", "price", "event_time", "sequence"))
+    flagged = materialize(U.flag_late_ticks(arrived))
+    if table_path is None:
+        table_path = f"{checkpoint_root(spark)}/tables/live-candles-{uuid.uuid4().hex}"
+        U.write_candles_by_day(C.candles(flagged.where("NOT late")), table_path)
+    corrected = materialize(U.late_candles(flagged))
+    U.repair_candles(table_path, corrected)
+    return corrected.select("pair", "window_start", "late_ticks", "live_close", "open", "high", "low", "close", "tick_count")
+
+
 # DuckDB SQL over the landed tables that states what some of the jobs above
 # return; the tests compare the jobs with it.
 
@@ -387,3 +411,48 @@ SELECT arrival_id, pair, price, best_bid, best_ask, volume_24h,
        make_timestamptz((epoch_us(event_time) // 1000) * 1000) AS event_time, sequence
 FROM ticks
 """
+
+CANDLE_REPAIR_SQL = _TICKS_CTE + r"""
+, seen AS (
+  SELECT *, to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+         (event_time, sequence IS NOT NULL, coalesce(sequence, 0), arrival_id) AS k,
+         max(event_time) OVER (ORDER BY received_at, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM ticks
+), marked AS (
+  SELECT *, coalesce(window_start + INTERVAL 60 SECOND <= newest - INTERVAL 5 SECOND, false) AS late FROM seen
+)
+SELECT pair, window_start, count(*) FILTER (WHERE late) AS late_ticks,
+       arg_max(price, k) FILTER (WHERE NOT late) AS live_close, arg_min(price, k) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, k) AS close, count(*) AS tick_count
+FROM marked GROUP BY pair, window_start HAVING count(*) FILTER (WHERE late) > 0
+"""
+
+# Minute by minute: every minute of every pair that no answered request covers.
+BACKFILL_PLAN_SQL = VALID_TICKS_SQL + r"""
+, requests AS (
+  SELECT upper(trim(pair)) AS pair, requested_start AS s, requested_end AS e,
+         coalesce(CASE WHEN http_status = 200 AND json_valid(body) THEN json_type(body::JSON) = 'ARRAY' END, false) AS answered
+  FROM vendor_candles
+), pairs AS (
+  SELECT pair FROM requests WHERE pair <> ''
+  UNION SELECT upper(trim(pair)) FROM judged WHERE reason IS NULL AND trim(pair) <> ''
+), minutes AS (
+  SELECT unnest(range(CAST(ceil(epoch_us(min(s)) / 6e7) AS BIGINT), CAST(ceil(epoch_us(max(e)) / 6e7) AS BIGINT))) AS m
+  FROM requests
+), missing AS (
+  SELECT p.pair, m FROM pairs p CROSS JOIN minutes
+  WHERE NOT EXISTS (SELECT 1 FROM requests r WHERE r.pair = p.pair AND answered AND s <= to_timestamp(m * 60)
+                                                   AND to_timestamp(m * 60) < e)
+), islands AS (
+  SELECT pair, m, m - row_number() OVER (PARTITION BY pair ORDER BY m) AS island FROM missing
+), numbered AS (
+  SELECT *, (row_number() OVER (PARTITION BY pair, island ORDER BY m) - 1) // 300 AS piece FROM islands
+), pieces AS (
+  SELECT pair, to_timestamp(min(m) * 60) AS range_start, to_timestamp((max(m) + 1) * 60) AS range_end,
+         CAST(count(*) AS INTEGER) AS minutes
+  FROM numbered GROUP BY pair, island, piece
+)
+SELECT *, (SELECT count(*) FROM requests r WHERE r.pair = p.pair AND NOT answered AND s < range_end AND e > range_start)
+            AS failed_requests
+FROM pieces p
+"""
