@@ -57,22 +57,23 @@ def clear_orders(orders: DataFrame) -> DataFrame:
             .select(F.col("order_id").alias("trade_id"), *TRADE_COLUMNS[1:]))
 
 
-def balance_deltas(trades: DataFrame) -> DataFrame:
-    """Two signed legs per trade: cash in USD and the asset."""
+def balance_deltas(trades: DataFrame, *keep: str) -> DataFrame:
+    """Two signed legs per trade: cash in USD and the asset. Columns named in
+    ``keep`` stay beside them."""
     buy = is_buy(F.col("side"))
     cash = F.struct(F.lit("cash").alias("leg"), F.lit("USD").alias("currency"),
                     F.when(buy, -F.col("total_cost")).otherwise(F.col("total_cost")).alias("amount"))
     asset = F.struct(F.lit("asset").alias("leg"), F.replace(F.col("pair"), F.lit("-USD"), F.lit("")).alias("currency"),
                      F.when(buy, F.col("quantity")).otherwise(-F.col("quantity")).alias("amount"))
-    return trades.select("portfolio_id", "trade_id", "event_time", F.inline(F.array(cash, asset)))
+    return trades.select("portfolio_id", "trade_id", "event_time", *keep, F.inline(F.array(cash, asset)))
 
 
 def ledger_balances(deltas: DataFrame) -> DataFrame:
-    """Seed of 1,000 USD per portfolio with a trade, plus every delta."""
-    seeds = (deltas.select("portfolio_id").distinct()
-             .select("portfolio_id", F.lit("USD").alias("currency"), F.lit(SEED_USD).alias("amount")))
-    return (deltas.select("portfolio_id", "currency", "amount").unionByName(seeds)
-            .groupBy("portfolio_id", "currency").agg(F.sum("amount").alias("amount")))
+    """Seed of 1,000 USD per portfolio with a trade, plus every delta. Every
+    trade has a USD leg, so the seed is added to the USD sums."""
+    seed = F.when(F.col("currency") == "USD", F.lit(SEED_USD)).otherwise(F.lit(0.0))
+    return (deltas.groupBy("portfolio_id", "currency").agg(F.sum("amount").alias("amount"))
+            .select("portfolio_id", "currency", (F.col("amount") + seed).alias("amount")))
 
 
 def balance_history(deltas: DataFrame, block_seconds: int = 86_400) -> DataFrame:

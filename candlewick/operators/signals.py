@@ -53,6 +53,34 @@ def match_at(candle_table: DataFrame, patterns: DataFrame, as_of: str, k: int =
                     F.round("outcome_min_pct", 4).alias("outcome_min_pct")))
 
 
+def candles_behind(candle_table: DataFrame, candles: DataFrame, near: str = "1 day") -> DataFrame:
+    """The rows of the candle table that the 60-candle windows ending at
+    ``candles`` span: per pair, 59 rows before the first of them up to the last.
+
+    Only rows from ``near`` before the earliest candle on are read, unless a
+    pair has fewer than 59 there; older rows are then read for such pairs.
+    """
+    spans = materialize(candles.groupBy("pair").agg(F.min("window_start").alias("_first"),
+                                                    F.max("window_start").alias("_last")))
+    edge = F.lit(spans.agg(F.min("_first")).first()[0]).cast("timestamp") - F.expr(f"INTERVAL {near}")
+    newest = Window.partitionBy("pair").orderBy(F.desc("window_start"))
+
+    def last_before(rows: DataFrame, some: DataFrame) -> DataFrame:
+        return (rows.join(some, "pair").where(F.col("window_start") < F.col("_first"))
+                .withColumn("_r", F.row_number().over(newest)).where(F.col("_r") < PT.WINDOW)
+                .select(*candle_table.columns))
+
+    recent = candle_table.where(F.col("window_start") >= edge)
+    before = materialize(last_before(recent, spans))
+    spanned = recent.join(spans, "pair").where(F.col("window_start").between(F.col("_first"), F.col("_last")))
+    found = spanned.select(*candle_table.columns).unionByName(before)
+    short = spans.join(before.groupBy("pair").agg(F.count("*").alias("_n")), "pair", "left").where(
+        F.coalesce("_n", F.lit(0)) < PT.WINDOW - 1).select("pair", "_first")
+    if short.isEmpty():
+        return found
+    return found.unionByName(last_before(candle_table.where(F.col("window_start") < edge), short))
+
+
 def live_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 5, min_outcome: float = 0.1,
                  live_only: bool = True, block_rows: int = PT.DEFAULT_BLOCK_ROWS,
                  only: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

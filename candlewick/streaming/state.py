@@ -1,95 +1,31 @@
-"""Per-pair stream state kept with ``applyInPandasWithState``.
+"""Stream state of cleared orders, kept with ``applyInPandasWithState``.
 
-A micro-batch gives each pair's new ticks in no particular order, so the
-state functions sort them by arrival (``received_at``, ``arrival_id``)
-before walking them. The state is small and bounded: one highest sequence
-per pair, plus the latest quote fields.
+An order can be delivered again in any later micro-batch, with another price
+or quantity. The state remembers what its latest delivery added to the
+balances, so that a newer one can take its place. It is one short row per
+order and leg.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import types as T
-
-DEDUP_OUT = T.StructType([
-    T.StructField("arrival_id", T.LongType()),
-    T.StructField("pair", T.StringType()),
-    T.StructField("sequence", T.LongType()),
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("is_duplicate", T.BooleanType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("highest", T.LongType())])
-
-QUOTES_OUT = T.StructType([
-    T.StructField("pair", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("best_bid", T.DoubleType()),
-    T.StructField("best_ask", T.DoubleType()),
-    T.StructField("volume_24h", T.DoubleType()),
-    T.StructField("spread", T.DoubleType()),
-    T.StructField("last_event_time", T.TimestampType()),
-])
-QUOTES_STATE = T.StructType([
-    T.StructField("highest", T.LongType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("best_bid", T.DoubleType()),
-    T.StructField("best_ask", T.DoubleType()),
-    T.StructField("volume_24h", T.DoubleType()),
-    T.StructField("spread", T.DoubleType()),
-    T.StructField("last_event_us", T.LongType()),
-])
-
-
-def _arrival_sorted(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    df = pd.concat(list(frames), ignore_index=True)
-    return df.sort_values(["received_at", "arrival_id"], kind="stable").reset_index(drop=True)
-
-
-def _flags(seq: pd.Series, highest: int) -> tuple[np.ndarray, int]:
-    flags = np.zeros(len(seq), dtype=bool)
-    for i, s in enumerate(seq):
-        if pd.isna(s):
-            continue
-        s = int(s)
-        if s <= highest:
-            flags[i] = True
-        else:
-            highest = s
-    return flags, highest
-
-
-def dedup_state(key, frames, state):
-    """Flag ticks whose sequence is not above the pair's highest so far."""
-    highest = state.get[0] if state.exists else -1
-    df = _arrival_sorted(frames)
-    flags, highest = _flags(df["sequence"], highest)
-    state.update((highest,))
-    yield pd.DataFrame({"arrival_id": df["arrival_id"], "pair": df["pair"], "sequence": df["sequence"],
-                        "event_time": df["event_time"], "is_duplicate": flags})
-
 
-def quotes_state(key, frames, state):
-    """Latest accepted price, bid, ask, volume and spread of one pair."""
-    if state.exists:
-        highest, price, bid, ask, vol, spread, last_us = state.get
-    else:
-        highest, price, bid, ask, vol, spread, last_us = -1, None, None, None, None, None, None
-    df = _arrival_sorted(frames)
-    flags, highest = _flags(df["sequence"], highest)
-    acc = df[~flags]
-    for r in acc.itertuples(index=False):
-        price = r.price if not pd.isna(r.price) else price
-        bid = r.best_bid if not pd.isna(r.best_bid) else bid
-        ask = r.best_ask if not pd.isna(r.best_ask) else ask
-        vol = r.volume_24h if not pd.isna(r.volume_24h) else vol
-        if not pd.isna(r.best_bid) and not pd.isna(r.best_ask):
-            spread = r.best_ask - r.best_bid
-        last_us = int(pd.Timestamp(r.event_time).value // 1000)
-    state.update((highest, price, bid, ask, vol, spread, last_us))
-    if len(acc):
-        yield pd.DataFrame({"pair": [key[0]], "price": [price], "best_bid": [bid], "best_ask": [ask],
-                            "volume_24h": [vol], "spread": [spread],
-                            "last_event_time": [pd.Timestamp(last_us, unit="us", tz="UTC")]})
+AMOUNTS = "portfolio_id long, currency string, amount double, trades long"
+DELIVERY = "received_us long, arrival_id long, portfolio_id long, currency string, amount double"
+
+
+def replace_amount(key, frames, state):
+    """Changes to the balances from new deliveries of one leg of an order: the
+    newest delivery's amount, and the amount that it replaces taken back. An
+    older delivery that comes late changes nothing."""
+    before = state.get if state.exists else None
+    newest = max((row for frame in frames for row in frame.itertuples(index=False)),
+                 key=lambda row: (row.received_us, row.arrival_id))
+    if before and (before[0], before[1]) >= (newest.received_us, newest.arrival_id):
+        return
+    state.update((int(newest.received_us), int(newest.arrival_id), int(newest.portfolio_id), newest.currency,
+                  float(newest.amount)))
+    changes = [(newest.portfolio_id, newest.currency, newest.amount, 1)]
+    if before:
+        changes.append((before[2], before[3], -before[4], -1))
+    yield pd.DataFrame(changes, columns=["portfolio_id", "currency", "amount", "trades"])

@@ -1,14 +1,20 @@
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
+from candlewick.operators import ledger as L
+from candlewick.operators import patterns as PT
 from candlewick.operators import quotes as Q
+from candlewick.operators import signals as SG
 from candlewick.sources import feed as FEED
+from candlewick.sources import orders as O
 from candlewick.sources.tables import SCHEMAS, read_table_stream
 from candlewick.streaming import jobs as J
 from helpers import naive, ticker, ts
+from test_ledger import order
 
 FEED_SCHEMA = SCHEMAS["feed_messages"]
 
@@ -69,11 +75,11 @@ def test_dedup_and_quotes_streams_equal_batch_whatever_the_cuts(spark, data_root
         assert got == expect
         J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck2").awaitTermination()
         updates = spark.read.parquet(f"{root}/quotes")
-        last = J.current_quotes(updates).collect()
+        last = J.newest_batch(updates).collect()
         assert {r.pair for r in last} == set(quotes)
         for r in last:
             want = quotes[r.pair]
-            assert (r.price, r.best_bid, r.best_ask) == (want.price, want.best_bid, want.best_ask)
+            assert r == want
 
 
 def test_ingest_restart_repeats_nothing(spark, data_root):
@@ -102,7 +108,7 @@ def test_latest_quote_is_the_newest_arrival_across_batches(spark):
     for batch, (price, time) in enumerate([("1.0", "2026-03-02T00:05:00Z"), ("2.0", "2026-03-02T00:01:00Z")]):
         land(spark, f"{root}/in", batch, [(batch, ts("2026-03-02 00:10:00"), ticker("BTC-USD", price, time, seq=batch + 1))])
         J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck").awaitTermination()
-    assert [r.price for r in J.current_quotes(spark.read.parquet(f"{root}/quotes")).collect()] == [2.0]
+    assert [r.price for r in J.newest_batch(spark.read.parquet(f"{root}/quotes")).collect()] == [2.0]
 
 
 def test_directory_tables_stream_whole_from_a_uri(spark):
@@ -113,3 +119,48 @@ def test_directory_tables_stream_whole_from_a_uri(spark):
              .option("checkpointLocation", f"{root}/ck").trigger(availableNow=True).start(f"{root}/out"))
     query.awaitTermination()
     assert spark.read.parquet(f"{root}/out").count() == 5
+
+
+def test_balances_follow_redeliveries_across_batches(spark):
+    # Made-up orders: o1 comes again with other quantities, at last for another portfolio.
+    batches = [[order("o1", "BUY", 100, 0.5), order("o2", "SELL", 110, 0.5)], [order("o1", "BUY", 100, 0.2)],
+               [order("o3", "BUY", 5, 2, pid=2, pair="ETH-USD"), order("o1", "BUY", 100, 0.3), order("o1", "BUY", 90, 0.1, pid=3)],
+               [order("o3", None, 5, 2, pid=2, pair="ETH-USD")]]
+    root, seen = tempfile.mkdtemp(prefix="run-"), []
+    for number, payloads in enumerate(batches):
+        rows = [(len(seen) + i, ts("2026-03-02 00:00:00"), p) for i, p in enumerate(payloads)]
+        seen += rows
+        land(spark, f"{root}/in", number, rows)
+        J.stream_balances(stream_of(spark, f"{root}/in"), f"{root}/balances", f"{root}/ck").awaitTermination()
+        trades = L.clear_orders(O.valid_orders(spark.createDataFrame(seen, FEED_SCHEMA)))
+        want = {(r.portfolio_id, r.currency): r.amount for r in L.ledger_balances(L.balance_deltas(trades)).collect()}
+        got = {(r.portfolio_id, r.currency): r.amount
+               for r in J.current_balances(spark.read.parquet(f"{root}/balances")).collect()}
+        assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_candles_that_land_later_get_their_signals(spark):
+    rng, root = random.Random(8), tempfile.mkdtemp(prefix="run-")
+    schema = "pair string, window_start timestamp, window_end timestamp, close double, source string"
+    rows = {}
+    for pair, days in (("A-USD", 0), ("B-USD", 3)):  # B pauses for days, so its windows reach far back
+        close = 100.0
+        for i in range(260):
+            close += rng.gauss(0, 1)
+            start = ts("2026-03-01 00:00:00") + dt.timedelta(minutes=i, days=days * (i >= 200))
+            rows[pair, i] = (pair, start, start + dt.timedelta(minutes=1), close, "vendor" if i < 100 else "live")
+
+    def stored():
+        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/table")
+
+    for number, (first, end) in enumerate([(0, 200), (200, 230), (230, 260)]):
+        spark.createDataFrame([r for (_, i), r in rows.items() if first <= i < end], schema).write.parquet(
+            f"{root}/table/part-{number}")
+        live = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/table")
+                .where("source = 'live'"))
+        J.stream_signals(live, stored, lambda: PT.build_patterns(stored()), f"{root}/signals", f"{root}/matches",
+                         f"{root}/ck").awaitTermination()
+    got = spark.read.parquet(f"{root}/signals").drop("batch_id").orderBy("pair", "timestamp").collect()
+    whole = SG.signal_summary(*SG.live_matches(stored(), PT.build_patterns(stored())))
+    assert len(got) == 320 and got == whole.orderBy("pair", "timestamp").collect()
+    assert any(r.matches == 5 for r in got)
