@@ -2,9 +2,11 @@
 
 Very frequent terms say nothing about a document and very rare ones are often
 typing errors, so only terms within a band of inverse document frequency
-count. Their sorted distinct hashes are hashed again, once for each of several
-random subsets of the lexicon, so a small edit changes some of the hashes and
-leaves the others. Everything is expressed in DataFrame functions.
+count. Their sorted distinct hashes are hashed again, once for each of many
+random subsets of the lexicon, so an edit changes some of the hashes and leaves
+the others. The subsets are so many that even a long text has few terms in
+each: with more, any edit would touch them all. Only the subsets that a text
+has terms of take up space. Everything is expressed in DataFrame functions.
 
 The band is a share of the documents, which bounds the lexicon: with ``d``
 distinct terms in a document on average, at most ``d / min_share`` terms can
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUBSETS = 32  # a power of two
+SUBSET_BITS = 12  # 4,096 subsets; the other 20 bits of a fingerprint's numbers are the hash
 
 
 def terms(text: Column) -> Column:
@@ -36,28 +38,32 @@ def lexicon(docs: DataFrame, min_share: float = 0.01, max_share: float = 0.2, te
 
 
 def fingerprint(text: Column, lexicon: list[int]) -> Column:
-    """Fingerprint of a text: one hash per random subset of the lexicon, null
-    where the text has no term of the subset.
+    """Fingerprint of a text: for each random subset of the lexicon that the
+    text has terms of, a number of 32 bits that joins the subset's number and
+    the hash of those terms.
 
     Texts without any term of the lexicon, as very short ones, are hashed over
     all of their terms instead, so equal texts have equal fingerprints and a
     null text that of an empty one.
     """
-    def subsets(known: Column) -> Column:
-        # The lowest bits of a term's hash deal it to a random subset.
-        numbers = F.sequence(F.lit(0).cast("long"), F.lit(SUBSETS - 1).cast("long"))
-        return F.transform(F.transform(numbers, lambda number: F.filter(
-            known, lambda term: term.bitwiseAND(F.lit(SUBSETS - 1)) == number)),
-            lambda found: F.when(F.size(found) > 0, F.xxhash64(found)))
+    def subset(term: Column) -> Column:
+        # The highest bits of a term's hash deal it to a random subset, so sorted terms stand together by subset.
+        return F.shiftrightunsigned(term, 64 - SUBSET_BITS)
+
+    def hashes(known: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(known) - 1), lambda at: ~subset(F.get(known, at)).eqNullSafe(
+            subset(F.get(known, at - 1))))
+        return F.transform(F.array(starts), lambda starts: F.transform(starts, lambda start, i: F.shiftleft(
+            subset(F.get(known, start)), 32 - SUBSET_BITS).bitwiseOR(F.shiftrightunsigned(F.xxhash64(F.slice(
+                known, start + 1, F.coalesce(F.get(starts, i + 1), F.size(known)) - start)), 32 + SUBSET_BITS))))[0]
 
     # Transforming a one-element array names a value, so that it is computed once.
-    return F.transform(F.array(F.array_sort(terms(text))), lambda every: F.transform(
+    return F.transform(F.array(F.sort_array(terms(text))), lambda every: F.transform(
         F.array(F.filter(every, lambda term: term.isin(lexicon))), lambda known: F.when(
-            F.size(known) > 0, subsets(known)).otherwise(F.array_repeat(F.xxhash64(every), SUBSETS)))[0])[0]
+            F.size(known) > 0, hashes(known)).otherwise(F.array(F.shiftrightunsigned(F.xxhash64(every), 32))))[0])[0]
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets that either fingerprint fills."""
-    both = F.zip_with(a, b, lambda x, y: F.when(x.isNotNull() | y.isNotNull(), x.eqNullSafe(y)))
-    filled = F.filter(both, lambda same: same.isNotNull())
-    return F.size(F.filter(filled, lambda same: same)) / F.size(filled)
+    filled = F.array_distinct(F.transform(F.concat(a, b), lambda number: F.shiftright(number, 32 - SUBSET_BITS)))
+    return F.size(F.array_intersect(a, b)) / F.size(filled)

@@ -128,6 +128,20 @@ def test_fingerprints_agree_on_equal_texts_and_follow_edits(spark):
     assert 1 > near > far
 
 
+def test_fingerprints_of_long_texts_follow_edits(spark):
+    rng = random.Random(3)
+    vocabulary = [f"{a}{b}{i}" for a in WORDS for b in WORDS for i in range(20)]
+    rows = []
+    for length in (60, 1000):
+        text, other = rng.sample(vocabulary, length), rng.sample(vocabulary, length)
+        rows.append([" ".join(t) for t in (text, text[:length // 2] + other[:length // 2], other)])
+    known = [r.term for r in spark.createDataFrame([(w,) for w in vocabulary], "w string").select(F.xxhash64("w").alias("term")).collect()]
+    marks = spark.createDataFrame(rows, "a string, b string, c string").select(
+        *[fingerprint(F.col(c), known).alias(c) for c in "abc"]).localCheckpoint()
+    for near, far in marks.select(likeness(F.col("a"), F.col("b")), likeness(F.col("a"), F.col("c"))).collect():
+        assert near > 0.25 and near > 1.2 * far
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     kinds = {"aa": ["tolo", "mira", "sena", "lumo"], "bb": ["krz", "strwy", "pszcz", "dzwo"]}
