@@ -49,13 +49,17 @@ class LanguageModel:
         return TEXT_WEIGHT * self.weights[trigrams(text)].sum(axis=0)
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
+def fit_languages(labelled: DataFrame, language_rows: int = 4000, id_col: str = "doc_id", text_col: str = "text",
                   language_col: str = "lang") -> LanguageModel:
-    """Character models from about ``sample_rows`` labelled rows, picked by a
-    hash of the id. Rows without a label or text are left out."""
+    """Character models from the labelled rows: all rows of a language that has
+    up to ``language_rows``, and about as many of any other, picked by a hash of
+    id and text. Rare languages so count in full however large the table is.
+    Rows without a label or text are left out."""
     ship_package(labelled.sparkSession)
-    usable = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull())
-    every = max(1, usable.count() // sample_rows)
+    usable = labelled.where(F.col(language_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(language_col).alias("language"), F.col(text_col).alias("text"),
+        (F.pmod(F.xxhash64(id_col, text_col), F.lit(1 << 30)) / (1 << 30)).alias("draw"))  # even in [0, 1)
+    sizes = usable.groupBy("language").agg(F.count("*").alias("n"))  # a row per language
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -67,8 +71,8 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 4000, id_col: str = "d
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"language": rows["language"].iloc[:1], "counts": [np.sum([*rows["counts"]], axis=0).tolist()]})
 
-    picked = usable.where(F.pmod(F.xxhash64(id_col), F.lit(every)) == 0).select(
-        F.col(language_col).alias("language"), F.col(text_col).alias("text"))
+    picked = (usable.join(F.broadcast(sizes), "language").where(F.col("draw") * F.col("n") < language_rows)
+              .select("language", "text"))
     schema = "language string, counts array<long>"
     # One row per language.
     rows = picked.mapInPandas(count, schema).groupBy("language").applyInPandas(add, schema).collect()

@@ -159,6 +159,14 @@ def test_languages_of_held_out_texts(spark):
     assert {r.language for r in found if r.doc_id >= 200} == {UNDETERMINED} and len(found) == 64
 
 
+def test_rare_languages_of_a_large_table_are_known(spark):
+    common = spark.range(60000).select("id", F.concat(F.lit("tolo mira sena lumo "), "id").alias("text"), F.lit("aa").alias("lang"))
+    rare = spark.createDataFrame([(60000 + i, "krz strwy pszcz dzwo " * 5, "bb") for i in range(3)], "id long, text string, lang string")
+    model = fit_languages(common.union(rare), id_col="id")
+    assert model.languages == ["aa", "bb", UNDETERMINED]
+    assert identify_languages(rare, model, F.col("text")).where("language = 'bb'").count() == 3
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     docs = documents(spark, [None, "", *[f"text {i % 300} " * 5 for i in range(400)]])
     rows = shard_documents(docs, shards=8).toPandas()
