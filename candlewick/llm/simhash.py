@@ -132,8 +132,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose id is not the smallest of its
-    group of near-duplicates."""
-    classes = near_duplicates(docs, words, max_bits, id_col, text_col)
-    removed = classes.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("removed")).distinct()
-    return docs.join(removed, docs[id_col] == removed["removed"], "left_anti")
+    """The first row of each group of near-duplicates in ``docs``: the one with
+    the smallest id. Ids may be null, which come last, or repeated; every row
+    counts by itself."""
+    named = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"),
+                     F.monotonically_increasing_id().alias("number"))
+    # Row numbers hold only for one reading of the table, so they are written down with it.
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("row"), named.alias("place")))
+    classes = near_duplicates(rows.select("place", F.col("row")[text_col].alias("text")), words, max_bits, "place", "text")
+    kept = classes.where(F.col("place.number") == F.col("component_id.number")).select("place.number")
+    return rows.join(kept, rows["place.number"] == kept["number"], "left_semi").select("row.*")

@@ -99,6 +99,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_near_duplicate_stays_whatever_the_ids(spark):
+    copied, other = (" ".join(random.Random(i).choices(WORDS, k=300)) for i in (1, 2))
+    rows = [(None, copied), (3, copied), (3, copied), (5, copied), (5, other), (None, "one"), (None, "one")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(3, copied), (5, other), (None, "one")])
+
+
 def test_licenses_are_found_where_they_stand(spark):
     filler = " ".join(WORDS * 7)
     texts = [filler + " All Rights\nreserved. cc-by", "General public license " * 2, "all rights are reserved",
