@@ -7,17 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.llm.clustering import cluster_points, whole_points
+from candlewick.llm.collocations import top_phrases
 from candlewick.llm.graph_search import nearest_vectors
 from candlewick.llm.languages import fit_languages, identify_languages
 from candlewick.llm.licenses import scan_licenses
 from candlewick.llm.line_dedup import drop_repeated_lines
 from candlewick.llm.packing import pack_documents
 from candlewick.llm.piece_transducer import encode_pieces
+from candlewick.llm.prefix_encoding import decode_documents, encode_documents, read_ranks
 from candlewick.llm.sharding import shard_documents
 from candlewick.llm.simhash import near_duplicates
 from candlewick.llm.token_counts import token_counts
 
 BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_BPE = "piece_bpe_32k.model"
 
 
@@ -100,3 +104,26 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_documents(read_documents(spark, tables_dir)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return top_phrases(read_documents(spark, tables_dir))
+
+
+def document_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    with open(tokenizer_file(BYTE_BPE_RANKS), "rb") as file:
+        ranks = read_ranks(file.read())
+    decoded = decode_documents(encode_documents(read_documents(spark, tables_dir), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 64-component embedding in one of 8 clusters, with the spread of
+    each and a digest of its centroid."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    found = cluster_points(whole_points(vectors), k=8, rounds=10)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
