@@ -24,10 +24,6 @@ def parse_iso_default_utc(text: Column) -> Column:
     return F.when(text.rlike(ISO_OPTIONAL_ZONE), zoned.try_cast("timestamp"))
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.unix_micros(ts)
-
-
 def floor_to(ts: Column, seconds: int) -> Column:
     """Floor a timestamp to a multiple of ``seconds`` since the epoch (UTC aligned)."""
     step = seconds * MICROS_PER_SECOND

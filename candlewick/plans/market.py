@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from candlewick.operators import candles as C
 from candlewick.operators import quotes as Q
 from candlewick.operators import upkeep as U
 from candlewick.operators.replay import replay_schedule
+from candlewick.plans.market_store import refresh
 from candlewick.session import checkpoint_root, materialize, use_utc
 from candlewick.sources import archive as A
 from candlewick.sources import feed as FEED
@@ -29,13 +31,14 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticks(spark: SparkSession, root: str, keep_received_at: bool = False) -> DataFrame:
-    """Valid typed ticks of the feed, copies and late arrivals included."""
-    return FEED.valid_ticks(feed(spark, root), keep_received_at)
+    """Valid typed ticks of the feed, copies and late arrivals included, from
+    the stored tables."""
+    return refresh(spark, root).read("ticks").select(*FEED.TICK_COLUMNS, *["received_at"] * keep_received_at)
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Feed messages that are not valid ticks, with the first failed rule."""
-    return FEED.feed_rejects(feed(spark, root))
+    return refresh(spark, root).read("rejects").select("arrival_id", "received_at", "reason", "payload")
 
 
 def feed_normalize(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:
@@ -120,9 +123,10 @@ def vendor_candle_dedup(spark: SparkSession, root: str) -> DataFrame:
     return V.dedup(vendor_responses(spark, root))
 
 
-def candle_table(spark: SparkSession, root: str) -> DataFrame:
-    """Live one-minute candles plus vendor history for minutes the feed lacks."""
-    return C.combine_live_and_vendor(candles_1m(spark, root), V.dedup(vendor_responses(spark, root)))
+def candle_table(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Stored candles: live ones, and vendor history for minutes the feed
+    lacks. Only the days asked for are read."""
+    return refresh(spark, root).read("candles", first_day, last_day).select(*C.CANDLE_COLUMNS, "source")
 
 
 def backfill_import(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
@@ -156,35 +160,38 @@ def read_candle_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 def candle_range(spark: SparkSession, root: str, pair: str = DEFAULT_PAIR, as_of: str = DEFAULT_AS_OF,
                  minutes: int = 60) -> DataFrame:
-    return C.candle_range(candle_table(spark, root), pair, as_of, minutes)
+    """One pair's candles of the last ``minutes`` before ``as_of``, a time with its zone."""
+    end = datetime.fromisoformat(as_of).astimezone(timezone.utc)
+    start = end - timedelta(minutes=minutes)
+    return C.candle_range(candle_table(spark, root, str(start.date()), str(end.date())), pair, as_of, minutes)
 
 
 def recent_candles(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
     return C.recent_candles(candle_table(spark, root), n)
 
 
-def build_archive(spark: SparkSession, root: str, path: str | None = None) -> str:
-    """Write the day-partitioned archive of all valid ticks; returns its path."""
-    path = path or f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
-    A.write_archive(ticks(spark, root), path, mode="overwrite")
-    return path
+def archived_ticks(spark: SparkSession, root: str, day: str, pairs: Sequence[str] | None,
+                   archive_path: str | None) -> DataFrame:
+    """A day's ticks from the archive at ``archive_path``, or else from the stored tables."""
+    if archive_path:
+        return A.read_archive(spark, archive_path, day, pairs)
+    stored = refresh(spark, root).read("ticks", day, day).select(*FEED.TICK_COLUMNS)
+    return stored.where(F.col("pair").isin(list(pairs))) if pairs else stored
 
 
 def replay_candles(spark: SparkSession, root: str, day: str = DEFAULT_DAY,
                    pairs: Sequence[str] | None = None, archive_path: str | None = None,
                    replay_table: str | None = None) -> DataFrame:
     """Candles recomputed from one archived day into a separate replay table."""
-    archive_path = archive_path or build_archive(spark, root)
     out = replay_table or f"{checkpoint_root(spark)}/replay-candles-{uuid.uuid4().hex}"
-    C.candles(A.read_archive(spark, archive_path, day, pairs)).write.mode("append").parquet(out)
+    C.candles(archived_ticks(spark, root, day, pairs, archive_path)).write.mode("append").parquet(out)
     return spark.read.parquet(out)
 
 
 def archive_replay(spark: SparkSession, root: str, day: str = DEFAULT_DAY, pairs: Sequence[str] | None = None,
                    speed: float = 60.0, archive_path: str | None = None) -> DataFrame:
     """A day's archived ticks as keyed wire messages with send offsets and progress."""
-    archive_path = archive_path or build_archive(spark, root)
-    scheduled = replay_schedule(A.read_archive(spark, archive_path, day, pairs), speed)
+    scheduled = replay_schedule(archived_ticks(spark, root, day, pairs, archive_path), speed)
     messages = A.wire_message(scheduled).select("arrival_id", "pair", "send_offset_seconds", "progress_pct", "message")
     topic = f"{checkpoint_root(spark)}/topics/replay-{uuid.uuid4().hex}"
     # The replay topic is keyed by pair: one folder per key.
@@ -456,3 +463,15 @@ SELECT *, (SELECT count(*) FROM requests r WHERE r.pair = p.pair AND NOT answere
             AS failed_requests
 FROM pieces p
 """
+
+DAILY_BARS_SQL = "WITH candle_table AS (" + BACKFILL_IMPORT_SQL + "), archive AS (" + FEED_INGEST_ARCHIVE_SQL + r"""
+), days AS (
+  SELECT *, CAST(timezone('UTC', window_start) AS DATE) AS day FROM candle_table
+), archived AS (
+  SELECT pair, CAST(dt AS DATE) AS day, count(*) AS n FROM archive GROUP BY ALL
+)
+SELECT d.pair, d.day, arg_min(open, window_start) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, window_start) AS close, count(*) FILTER (WHERE source = 'live') AS live_candles,
+       count(*) FILTER (WHERE source = 'vendor') AS vendor_candles, coalesce(any_value(a.n), 0) AS archived_ticks
+FROM days d LEFT JOIN archived a ON a.pair = d.pair AND a.day = d.day GROUP BY d.pair, d.day
+"""

@@ -16,8 +16,8 @@ DEFAULT_AS_OF = "2026-03-03 12:00:00+00:00"
 
 
 def candle_table(spark: SparkSession, root: str) -> DataFrame:
-    """The candle table, computed once for the jobs below."""
-    return materialize(market.candle_table(spark, root))
+    """The stored candle table that the jobs below share."""
+    return market.candle_table(spark, root)
 
 
 def patterns(spark: SparkSession, root: str, table: DataFrame | None = None) -> DataFrame:

@@ -82,6 +82,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``read_table``, without rows while nothing of the table has landed."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+        return read_table(spark, root, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table: the files of ``<name>.parquet``.

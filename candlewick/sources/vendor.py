@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.candles import CANDLE_COLUMNS
-
 VENDOR_COLUMNS = ["request_id", "pair", "window_start", "window_end", "open", "high", "low", "close",
                   "tick_count"]
 
@@ -50,14 +48,14 @@ def normalize(responses: DataFrame) -> DataFrame:
             .drop("_n", "pos"))
 
 
-def dedup(responses: DataFrame) -> DataFrame:
+def first_fetched(rows: DataFrame) -> DataFrame:
     """One vendor candle per pair and minute: the earliest fetched response
     wins, then the smallest request id, then the first occurrence in its
     body. One window, planned as a partial limit before the shuffle."""
     w = Window.partitionBy("pair", "window_start").orderBy("fetched_at", "request_id", "pos")
-    return (elements(responses).withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
-            .select(*VENDOR_COLUMNS))
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).select(*VENDOR_COLUMNS)
 
 
-def as_candles(vendor: DataFrame) -> DataFrame:
-    return vendor.select(*CANDLE_COLUMNS)
+def dedup(responses: DataFrame) -> DataFrame:
+    """The vendor candles of all responses, one per pair and minute."""
+    return first_fetched(elements(responses))
