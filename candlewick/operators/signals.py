@@ -178,14 +178,20 @@ def label_split(candle_table: DataFrame, cutoff) -> DataFrame:
         F.when(F.col("window_start") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test")).alias("split"))
 
 
-def historical_signals(candle_table: DataFrame, cutoff, k: int = 10,
-                       block_rows: int = PT.DEFAULT_BLOCK_ROWS) -> DataFrame:
+def historical_signals(candle_table: DataFrame, cutoff, k: int = 10, block_rows: int = PT.DEFAULT_BLOCK_ROWS,
+                       index: DataFrame | None = None) -> DataFrame:
     """Point-in-time signals for every test candle from its nearest
-    training patterns (built from training candles alone)."""
+    training patterns (built from training candles alone).
+
+    An ``index`` of the whole candle table saves building them: its patterns
+    whose outcome was complete by the cutoff are the same."""
     cut = F.lit(cutoff)
     train = candle_table.where(F.col("window_start") <= cut)
     test = candle_table.where(F.col("window_start") > cut)
-    patterns = materialize(PT.build_patterns(train, block_rows=block_rows))
+    if index is None:
+        patterns = materialize(PT.build_patterns(train, block_rows=block_rows))
+    else:
+        patterns = index.where(F.col("outcome_end") - F.expr("INTERVAL 60 SECONDS") <= cut)
     numbered = PT.number_rows(test.select("pair", "window_start", "window_end", "close"))
     windows = PT.rolling_vectors(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
     qv = windows.select(

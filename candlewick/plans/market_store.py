@@ -11,13 +11,14 @@ into runs or how often a run was repeated.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.functions.timefns import utc_day_string
 from candlewick.operators import candles as C
+from candlewick.operators.pattern_index import INDEX_SCHEMAS
 from candlewick.session import checkpoint_root, materialize, use_utc
 from candlewick.sources import feed as FEED
 from candlewick.sources import vendor as V
@@ -47,8 +48,9 @@ def open_store(spark: SparkSession, root: str, path: str | None = None) -> DayTa
     return DayTables(spark, path, SCHEMAS)
 
 
-def refresh(spark: SparkSession, root: str, path: str | None = None, by_date: bool = False) -> DayTables:
-    """Bring the store up to date and return it.
+def refresh(spark: SparkSession, root: str, path: str | None = None, by_date: bool = False,
+            after_run: Callable[[DayTables], object] | None = None) -> DayTables:
+    """Bring the store up to date and return it; ``after_run`` is called with it after each run.
 
     Dates whose inputs are new or have grown since they landed are landed; ids
     and times decide this, payloads are not read. With ``by_date`` each date is a
@@ -70,6 +72,8 @@ def refresh(spark: SparkSession, root: str, path: str | None = None, by_date: bo
             for name, digest in fresh[date].items():
                 store.landed.setdefault(name, {})[date] = digest
         land(store, read_landed(spark, root, "feed_messages"), read_landed(spark, root, "vendor_candles"), run)
+        if after_run:
+            after_run(store)
     return store
 
 
@@ -121,6 +125,11 @@ def _replace(store: DayTables, table: str, rows: DataFrame, landing: DataFrame,
     store.replace(table, rows, order)
 
 
+def pattern_index(store: DayTables) -> DayTables:
+    """The pattern index kept beside a market store, as its last refresh left it."""
+    return DayTables(store.spark, f"{store.path}-patterns", INDEX_SCHEMAS)
+
+
 def daily_bars(store: DayTables) -> DataFrame:
     """One row per pair and UTC day with a candle: the day's prices, its candles
     by source, and the stored ticks behind them."""

@@ -56,23 +56,36 @@ class DayTables:
     def read(self, table: str, first: str | None = None, last: str | None = None) -> DataFrame:
         """The rows of a table, with ``dt`` and ``landed``. Only the days from
         ``first`` to ``last`` are opened."""
+        rows = self._read(table, {(day, part): run for (day, part), run in self.parts[table].items()
+                                  if (first is None or day >= first) and (last is None or day <= last)})
+        rows = rows if first is None else rows.where(F.col("dt") >= first)
+        return rows if last is None else rows.where(F.col("dt") <= last)
+
+    def read_version(self, table: str, parts: dict[tuple[str, str], str]) -> DataFrame:
+        """The rows that earlier runs wrote for some day parts; those whose
+        files have been cleared away since have none."""
+        return self._read(table, {key: run for key, run in parts.items()
+                                  if self._files.exists(self._path(self._folder(table, key, run)))})
+
+    @staticmethod
+    def _folder(table: str, key: tuple[str, str], run: str) -> str:
+        return f"{table}/dt={key[0]}/landed={key[1]}/run={run}"
+
+    def _read(self, table: str, parts: dict[tuple[str, str], str]) -> DataFrame:
         schema = f"{self.schemas[table]}, dt string, landed string, run string"
-        folders = [f"{self.path}/{table}/dt={day}/landed={part}/run={run}"
-                   for (day, part), run in sorted(self.parts[table].items())
-                   if (first is None or day >= first) and (last is None or day <= last)]
+        folders = [f"{self.path}/{self._folder(table, key, run)}" for key, run in sorted(parts.items())]
         if not folders:
             return self.spark.createDataFrame([], schema).drop("run")
-        rows = self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*folders).drop("run")
-        rows = rows if first is None else rows.where(F.col("dt") >= first)
-        return rows if last is None else rows.where(F.col("dt") <= last)
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/{table}").parquet(*folders).drop("run")
 
     def days(self, table: str, parts: Iterable[str] | None = None) -> set[str]:
         """Days that a table has rows of, of the given parts only."""
         wanted = None if parts is None else set(parts)
         return {day for day, part in self.parts[table] if wanted is None or part in wanted}
 
-    def replace(self, table: str, rows: DataFrame, order: list[str]) -> None:
-        """Write ``rows`` as the new content of the day parts that they are in.
+    def replace(self, table: str, rows: DataFrame, order: list[str], days: Iterable[str] = ()) -> None:
+        """Write ``rows`` as the new content of the day parts that they are in,
+        and of all parts of ``days``.
 
         Tasks get ranges of ``order``, so that a busy day or pair is spread over
         several files and readers can skip row groups. Counts after ``commit``.
@@ -82,6 +95,8 @@ class DayTables:
          .sortWithinPartitions("dt", "landed", *order)
          .write.mode("append").partitionBy("dt", "landed", "run").option("compression", "zstd")
          .parquet(f"{self.path}/{table}"))
+        cleared = set(days)
+        self.parts[table] = {key: old for key, old in self.parts[table].items() if key[0] not in cleared}
         for status in self._files.globStatus(self._path(f"{table}/dt=*/landed=*/run={run}")) or []:
             part = status.getPath().getParent()
             self.parts[table][part.getParent().getName()[3:], part.getName()[7:]] = run
