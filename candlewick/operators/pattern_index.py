@@ -64,7 +64,8 @@ def _replace_patterns(index: DayTables, candles: DayTables, changed: DataFrame)
     rows = candles.read("candles", first, last).join(days.select("pair", "dt"), ["pair", "dt"], "left_semi")
     last_candle = F.col("window_end") - F.expr("INTERVAL 60 SECONDS")
     # Windows across days left out would be wrong; they all end in days that are not stale.
-    fresh = build_patterns(rows).withColumn("dt", utc_day_string(last_candle)).join(stale, ["pair", "dt"], "left_semi")
+    fresh = materialize(build_patterns(rows).withColumn("dt", utc_day_string(last_candle))
+                        .join(stale, ["pair", "dt"], "left_semi"))
     kept = (index.read("patterns", touched[0], touched[-1]).where(F.col("dt").isin(touched))
             .join(stale, ["pair", "dt"], "left_anti").drop("landed"))
     index.replace("patterns", kept.unionByName(fresh).withColumn("landed", F.lit(WHOLE)), ["pair", "window_start"], touched)

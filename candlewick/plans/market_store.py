@@ -102,7 +102,7 @@ def land(store: DayTables, messages: DataFrame, responses: DataFrame, dates: Ite
         vendor = V.first_fetched(store.read("vendor", touched[0], touched[-1]).where(some))
         table = (C.combine_live_and_vendor(live, vendor).withColumn("dt", utc_day_string(F.col("window_start")))
                  .withColumn("landed", F.lit(WHOLE)))
-        store.replace("candles", table, ["pair", "window_start"])
+        store.replace("candles", materialize(table), ["pair", "window_start"])
     store.commit()
 
 

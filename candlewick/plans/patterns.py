@@ -45,7 +45,7 @@ def pattern_index_refresh(spark: SparkSession, root: str, path: str | None = Non
 def pattern_index_build(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the full pattern table and replace the stored index with it."""
     path = path or f"{checkpoint_root(spark)}/tables/patterns-{uuid.uuid4().hex}"
-    PT.write_index(PT.build_patterns(candle_table(spark, root)), path)
+    PT.write_index(materialize(PT.build_patterns(candle_table(spark, root))), path)
     return spark.read.parquet(path).select(*PT.PATTERN_COLUMNS)
 
 

@@ -88,7 +88,9 @@ class DayTables:
         and of all parts of ``days``.
 
         Tasks get ranges of ``order``, so that a busy day or pair is spread over
-        several files and readers can skip row groups. Counts after ``commit``.
+        several files and readers can skip row groups. Spark reads ``rows`` twice
+        for this, so what is costly to compute should be written first. Counts
+        after ``commit``.
         """
         run = uuid.uuid4().hex
         (rows.withColumn("run", F.lit(run)).repartitionByRange("dt", "landed", *order)
