@@ -45,15 +45,19 @@ def fills_log(orders: DataFrame) -> DataFrame:
                     "quantity", "fee", "event_time"))
 
 
+def last_deliveries(orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """One row per ``key`` from its last delivery (receive time, then landing
+    id). Partial aggregation keeps the shuffle to one row per key and map
+    partition."""
+    return (orders.groupBy(key)
+            .agg(F.max_by(F.struct(*[c for c in orders.columns if c != key]),
+                          F.struct("received_at", "arrival_id")).alias("o"))
+            .select(key, "o.*"))
+
+
 def clear_orders(orders: DataFrame) -> DataFrame:
-    """One trade per order id from its last delivery (receive time, then
-    landing id). Partial aggregation keeps the shuffle to one row per order
-    id and map partition."""
-    latest = (orders.groupBy("order_id")
-              .agg(F.max_by(F.struct(*[c for c in orders.columns if c != "order_id"]),
-                            F.struct("received_at", "arrival_id")).alias("o"))
-              .select("order_id", "o.*"))
-    return (with_fill(latest)
+    """One trade per order id from its last delivery."""
+    return (with_fill(last_deliveries(orders))
             .select(F.col("order_id").alias("trade_id"), *TRADE_COLUMNS[1:]))
 
 

@@ -33,7 +33,9 @@ _LOCAL_SCHEMA = T.StructType([
 ])
 
 
-def _local_top_k(k: int, strict: bool):
+def local_top_k(k: int, strict: bool):
+    """Function for ``applyInPandas`` that keeps the best ``k`` patterns of one
+    block, ties included, for each query of another."""
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if q.empty or p.empty:
             return pd.DataFrame({c: [] for c in _LOCAL_SCHEMA.fieldNames()})
@@ -112,6 +114,6 @@ def nearest_patterns(queries: DataFrame, patterns: DataFrame, k: int, strict: bo
              .select("pair", F.col("_bp_q").alias("qblock"), "pblock", "ws_us", "avail_us", "vector"))
     local = (left.groupBy("pair", "qblock", "pblock")
              .cogroup(right.groupBy("pair", "qblock", "pblock"))
-             .applyInPandas(_local_top_k(k, strict), _LOCAL_SCHEMA))
+             .applyInPandas(local_top_k(k, strict), _LOCAL_SCHEMA))
     w = Window.partitionBy("pair", "qid").orderBy("distance", "window_start")
     return local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

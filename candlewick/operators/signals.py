@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.columns import fresh_columns
 from candlewick.operators import patterns as PT
 from candlewick.operators.neighbors import nearest_patterns
+from candlewick.operators.shape_cells import nearest_by_shape
 from candlewick.session import materialize
 
 MATCH_COLUMNS = ["pair", "query_time", "rank", "window_start", "window_end", "similarity", "distance", "volatility",
@@ -212,19 +213,19 @@ def historical_signals(candle_table: DataFrame, cutoff, k: int = 10, block_rows:
                     F.coalesce("avg_max_outcome", F.lit(0.0)).alias("avg_max_outcome")))
 
 
-def approx_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 10,
-                   block_rows: int = PT.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Ten nearest earlier patterns for every candle's 60-candle window.
+def approx_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 10, block_rows: int = PT.DEFAULT_BLOCK_ROWS,
+                   probe: int = 8) -> DataFrame:
+    """About the ten nearest earlier patterns for every candle's 60-candle window.
 
-    The blocked search is exact, which meets any recall target; the cost
-    stays bounded per task because both sides are cut into blocks.
+    A query looks into the ``probe`` cells of patterns whose shape is nearest to
+    its own, so it meets far fewer patterns than there are. Distances are exact.
     """
     numbered = PT.number_rows(candle_table.select("pair", "window_start", "window_end", "close"))
     windows = PT.rolling_vectors(numbered, ahead=0, block_rows=block_rows).where(F.col("n_back") == PT.WINDOW - 1)
     qv = (windows.where(~F.col("flat"))
           .select("pair", F.col("window_start").alias("cutoff"), "vector",
                   F.unix_micros("window_start").alias("qid")))
-    top = nearest_patterns(qv, patterns.select("pair", "window_start", F.col("window_end").alias("available_at"),
-                                               "vector"), k, strict=True)
+    top = nearest_by_shape(qv, patterns.select("pair", "window_start", F.col("window_end").alias("available_at"), "vector"),
+                           k, strict=True, probe=probe, exact=False)
     return top.select("pair", F.timestamp_micros("qid").alias("query_start"), F.col("rank").cast("int").alias("rank"),
                       "window_start", "distance", similarity(F.col("distance")).alias("similarity"))

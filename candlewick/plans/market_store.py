@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,18 @@ SCHEMAS = {
 INPUTS = {"feed_messages": ("arrival_id", "received_at"), "vendor_candles": ("request_id", "fetched_at")}
 
 
+def store_path(spark: SparkSession, root: str, kind: str) -> str:
+    """Folder of the store of the landed tables in ``root``: one of its own under
+    the folder that ``candlewick.store.dir`` names. Where that is unset, the
+    store serves only the running application."""
+    base = (spark.conf.get("candlewick.store.dir", None)
+            or f"{checkpoint_root(spark)}/stores-{spark.sparkContext.applicationId}")
+    return f"{base.rstrip('/')}/{kind}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def open_store(spark: SparkSession, root: str, path: str | None = None) -> DayTables:
-    """The store of the landed tables in ``root``. Without a ``path`` it has a
-    folder of its own under the one that ``candlewick.store.dir`` names. Where
-    that is unset, the store serves only the running application."""
-    if path is None:
-        base = (spark.conf.get("candlewick.store.dir", None)
-                or f"{checkpoint_root(spark)}/market-{spark.sparkContext.applicationId}")
-        path = f"{base.rstrip('/')}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
-    return DayTables(spark, path, SCHEMAS)
+    """The market store at ``path``, or else at its ``store_path``."""
+    return DayTables(spark, path or store_path(spark, root, "market"), SCHEMAS)
 
 
 def refresh(spark: SparkSession, root: str, path: str | None = None, by_date: bool = False,
@@ -58,25 +62,38 @@ def refresh(spark: SparkSession, root: str, path: str | None = None, by_date: bo
     """
     use_utc(spark)
     store = open_store(spark, root, path)
-    seen = [read_landed(spark, root, name).select(
-        F.lit(name).alias("name"), utc_day_string(F.col(time)).alias("date"), F.xxhash64(key, time).alias("id"))
-        for name, (key, time) in INPUTS.items()]
-    fresh: dict[str, dict[str, str]] = {}
-    for row in seen[0].unionByName(seen[1]).groupBy("name", "date").agg(F.count("*").alias("n"), F.bit_xor("id").alias("ids")).collect():
-        digest = f"{row.n}:{row.ids}"
-        if store.landed.get(row.name, {}).get(row.date) != digest:
-            fresh.setdefault(row.date, {})[row.name] = digest
+    fresh = fresh_dates(store, root, INPUTS)
     dates = sorted(fresh)
     for run in ([[date] for date in dates] if by_date else [dates] if dates else []):
-        for date in run:
-            for name, digest in fresh[date].items():
-                store.landed.setdefault(name, {})[date] = digest
+        note_landed(store, {date: fresh[date] for date in run})
         land(store, read_landed(spark, root, "feed_messages"), read_landed(spark, root, "vendor_candles"), run)
         if after_run:
             after_run(store)
     return store
 
 
+def fresh_dates(store: DayTables, root: str, inputs: dict[str, tuple[str, str]]) -> dict[str, dict[str, str]]:
+    """The UTC dates whose inputs differ from what has landed, each with a digest
+    per input. ``inputs`` names the id and time columns, which are all that is read."""
+    seen = [read_landed(store.spark, root, name).select(
+        F.lit(name).alias("name"), utc_day_string(F.col(time)).alias("date"), F.xxhash64(key, time).alias("id"))
+        for name, (key, time) in inputs.items()]
+    fresh: dict[str, dict[str, str]] = {}
+    for row in (reduce(DataFrame.unionByName, seen).groupBy("name", "date")
+                .agg(F.count("*").alias("n"), F.bit_xor("id").alias("ids")).collect()):
+        digest = f"{row.n}:{row.ids}"
+        if store.landed.get(row.name, {}).get(row.date) != digest:
+            fresh.setdefault(row.date, {})[row.name] = digest
+    return fresh
+
+
+def note_landed(store: DayTables, digests: dict[str, dict[str, str]]) -> None:
+    """Remember what has landed; counts with the store's next commit."""
+    for date, inputs in digests.items():
+        for name, digest in inputs.items():
+            store.landed.setdefault(name, {})[date] = digest
+
+
 def land(store: DayTables, messages: DataFrame, responses: DataFrame, dates: Iterable[str]) -> None:
     """Land what was received on ``dates``, as one run.
 

@@ -4,6 +4,7 @@ import numpy as np
 
 from candlewick.operators import patterns as PT
 from candlewick.operators.neighbors import nearest_patterns
+from candlewick.operators.shape_cells import nearest_by_shape
 from helpers import ts
 
 
@@ -96,3 +97,28 @@ def test_rolling_vectors_equal_array_vectors(spark):
         assert abs(a.mean_price - b.mean_price) < 1e-9 * abs(a.mean_price)
         assert abs(a.volatility - b.volatility) < 1e-9 * max(1.0, a.volatility)
         assert np.allclose(a.vector, b.vector, atol=2e-6)
+
+
+def test_search_by_shape(spark):
+    rng, base = np.random.default_rng(2), ts("2026-03-01 00:00:00")
+    # Few kinds of shapes, a pair with little history, and one that only has queries.
+    kinds = rng.normal(size=(30, 12))
+
+    def shape():
+        return [float(x) for x in (kinds[rng.integers(30)] + rng.normal(0, 0.3, 12)).astype(np.float32)]
+
+    patterns = [(pair, base + dt.timedelta(minutes=i), base + dt.timedelta(minutes=i + 60), shape())
+                for pair, n in (("P", 4000), ("Q", 6)) for i in range(n)]
+    patterns.append(("P", base + dt.timedelta(minutes=4001), base, patterns[5][3]))  # a tie
+    queries = [(pair, i, base + dt.timedelta(minutes=int(m)), shape())
+               for i, (pair, m) in enumerate(zip("PPPPQ" * 60 + "X", rng.integers(0, 5000, 301)))]
+    pdf = spark.createDataFrame(patterns, "pair string, window_start timestamp, available_at timestamp, vector array<float>")
+    qdf = spark.createDataFrame(queries, "pair string, qid long, cutoff timestamp, vector array<float>")
+    columns = ["pair", "qid", "rank", "window_start", "distance"]
+    true = {tuple(r) for r in nearest_patterns(qdf, pdf, k=5, strict=True).select(columns).collect()}
+    assert {tuple(r) for r in nearest_by_shape(qdf, pdf, k=5, strict=True).select(columns).collect()} == true
+    found = nearest_by_shape(qdf, pdf, k=5, strict=True, probe=4, exact=False).select(columns).collect()
+    places = {(r.pair, r.qid, r.window_start) for r in found}
+    assert len(places) == len(found) == len(true)
+    assert len(places & {(p, q, w) for p, q, _, w, _ in true}) >= 0.9 * len(true)
+    assert nearest_by_shape(qdf, pdf.limit(0), k=5, strict=True).collect() == []
