@@ -38,7 +38,8 @@ def local_top_k(k: int, strict: bool):
     block, ties included, for each query of another."""
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
         if q.empty or p.empty:
-            return pd.DataFrame({c: [] for c in _LOCAL_SCHEMA.fieldNames()})
+            return pd.DataFrame({"pair": np.array([], object), "qid": np.array([], np.int64),
+                                 "window_start": pd.to_datetime([], unit="us", utc=True), "distance": np.array([], np.float64)})
         qv = np.stack(q["vector"].to_numpy()).astype(np.float64)
         pv = np.stack(p["vector"].to_numpy()).astype(np.float64)
         q_cut = q["cutoff_us"].to_numpy(np.int64)

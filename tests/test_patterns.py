@@ -108,10 +108,12 @@ def test_search_by_shape(spark):
         return [float(x) for x in (kinds[rng.integers(30)] + rng.normal(0, 0.3, 12)).astype(np.float32)]
 
     patterns = [(pair, base + dt.timedelta(minutes=i), base + dt.timedelta(minutes=i + 60), shape())
-                for pair, n in (("P", 4000), ("Q", 6)) for i in range(n)]
-    patterns.append(("P", base + dt.timedelta(minutes=4001), base, patterns[5][3]))  # a tie
+                for pair, n in (("P", 1500), ("Q", 6)) for i in range(n)]
+    # A pair that fills few of the cells there are at its size.
+    patterns += [("R", base + dt.timedelta(minutes=i), base, [float(i % 3 == j) for j in range(12)]) for i in range(1200)]
+    patterns.append(("P", base + dt.timedelta(minutes=1501), base, patterns[5][3]))  # a tie
     queries = [(pair, i, base + dt.timedelta(minutes=int(m)), shape())
-               for i, (pair, m) in enumerate(zip("PPPPQ" * 60 + "X", rng.integers(0, 5000, 301)))]
+               for i, (pair, m) in enumerate(zip("PPPRQ" * 20 + "X", rng.integers(0, 2000, 101)))]
     pdf = spark.createDataFrame(patterns, "pair string, window_start timestamp, available_at timestamp, vector array<float>")
     qdf = spark.createDataFrame(queries, "pair string, qid long, cutoff timestamp, vector array<float>")
     columns = ["pair", "qid", "rank", "window_start", "distance"]
