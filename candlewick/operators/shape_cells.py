@@ -1,8 +1,8 @@
 """Nearest patterns by shape: an inverted file over clustered pattern vectors.
 
-The patterns of a pair are dealt into cells around shape centroids. There are
-about as many cells as a cell has patterns, so both grow with the square root of
-the pair's history. A query looks into the few cells nearest to it first. The
+The patterns of a pair are dealt into cells around shape centroids. The number of
+cells and the patterns in one both grow with the square root of the pair's
+history; a short history is a single cell. A query looks into the few cells nearest to it first. The
 best found there tell how near a pattern must be to matter; no pattern of a cell
 is nearer than its centroid's distance less the cell's radius. The exact search
 then looks into the cells that this bound leaves, the approximate one only where
@@ -53,20 +53,21 @@ def _vectors(frame: pd.DataFrame) -> np.ndarray:
 
 
 def nearest_by_shape(queries: DataFrame, patterns: DataFrame, k: int, strict: bool, probe: int = 8,
-                     exact: bool = True) -> DataFrame:
+                     exact: bool = True, coarseness: float = 32.0) -> DataFrame:
     """Top ``k`` patterns per query, with the arguments and columns of
     ``nearest_patterns``.
 
     With ``exact`` the result is the same. Without, a query that finds ``k``
     patterns in its ``probe`` nearest cells is done; the distances are still
-    exact, but a nearer pattern elsewhere can be missed.
+    exact, but a nearer pattern elsewhere can be missed. A pair with ``n`` patterns
+    has about ``sqrt(n) / coarseness`` cells.
     """
     ship_package(queries.sparkSession)
     rows = patterns.select("pair", "vector", F.unix_micros("available_at").alias("avail_us"),
                            F.unix_micros("window_start").alias("ws_us"))
     # The square root of a pair's patterns, in powers of four.
     sizes = materialize(rows.groupBy("pair").agg(F.count("*").alias("n")).select(
-        "pair", F.greatest(F.lit(0), F.least(F.lit(MOST_LEVELS - 1), F.round(F.log(4.0, F.sqrt("n") / 2)))).cast("int").alias("level")))
+        "pair", F.greatest(F.lit(0), F.least(F.lit(MOST_LEVELS - 1), F.round(F.log(4.0, F.sqrt("n") / coarseness)))).cast("int").alias("level")))
     levels = (sizes.agg(F.max("level")).first()[0] or 0) + 1
     sample = rows.orderBy(F.xxhash64("pair", "ws_us")).limit(SAMPLE).select("vector").toPandas()
     centroids = fit_centroids(_vectors(sample), levels) if len(sample) else [np.zeros((1, 1))]

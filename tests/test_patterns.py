@@ -118,8 +118,8 @@ def test_search_by_shape(spark):
     qdf = spark.createDataFrame(queries, "pair string, qid long, cutoff timestamp, vector array<float>")
     columns = ["pair", "qid", "rank", "window_start", "distance"]
     true = {tuple(r) for r in nearest_patterns(qdf, pdf, k=5, strict=True).select(columns).collect()}
-    assert {tuple(r) for r in nearest_by_shape(qdf, pdf, k=5, strict=True).select(columns).collect()} == true
-    found = nearest_by_shape(qdf, pdf, k=5, strict=True, probe=4, exact=False).select(columns).collect()
+    assert {tuple(r) for r in nearest_by_shape(qdf, pdf, k=5, strict=True, coarseness=2).select(columns).collect()} == true
+    found = nearest_by_shape(qdf, pdf, k=5, strict=True, probe=4, exact=False, coarseness=2).select(columns).collect()
     places = {(r.pair, r.qid, r.window_start) for r in found}
     assert len(places) == len(found) == len(true)
     assert len(places & {(p, q, w) for p, q, _, w, _ in true}) >= 0.9 * len(true)
