@@ -82,10 +82,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark can reach."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """``read_table``, without rows while nothing of the table has landed."""
-    where = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    if where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where):
+    if path_exists(spark, table_path(root, name)):
         return read_table(spark, root, name)
     return spark.createDataFrame([], SCHEMAS[name])
 
