@@ -114,12 +114,19 @@ def live_matches(candle_table: DataFrame, patterns: DataFrame, k: int = 5, min_o
     return qv.select("pair", "timestamp", "price", "flat"), matches
 
 
+def _steady_mean(column: str) -> Column:
+    """Mean of a query's few matches, added in order of size, so that its last
+    digit does not depend on how the rows arrive."""
+    total = F.aggregate(F.sort_array(F.collect_list(column)), F.lit(0.0), lambda total, x: total + x)
+    return F.try_divide(total, F.count(column))
+
+
 def signal_summary(queries: DataFrame, matches: DataFrame) -> DataFrame:
     """One signal per query: best rounded similarity, mean rounded outcomes
     and the number of matches; zeros without matches."""
     agg = (matches.groupBy("pair", "timestamp")
            .agg(F.max(F.when(F.col("rank") == 1, F.col("similarity"))).alias("similarity"),
-                F.avg("outcome_pct").alias("avg_outcome"), F.avg("outcome_max_pct").alias("avg_max_outcome"),
+                _steady_mean("outcome_pct").alias("avg_outcome"), _steady_mean("outcome_max_pct").alias("avg_max_outcome"),
                 F.count(F.lit(1)).cast("int").alias("matches")))
     return (queries.join(agg, ["pair", "timestamp"], "left")
             .select("pair", "timestamp", "price",
