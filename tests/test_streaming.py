@@ -3,14 +3,18 @@ import os
 import random
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from candlewick.operators import ledger as L
 from candlewick.operators import patterns as PT
 from candlewick.operators import quotes as Q
 from candlewick.operators import signals as SG
+from candlewick.plans import ledger_store as LS
 from candlewick.sources import feed as FEED
 from candlewick.sources import orders as O
+from candlewick.sources.day_tables import DayTables
 from candlewick.sources.tables import SCHEMAS, read_table_stream
 from candlewick.streaming import jobs as J
 from helpers import naive, ticker, ts
@@ -74,8 +78,7 @@ def test_dedup_and_quotes_streams_equal_batch_whatever_the_cuts(spark, data_root
         got = {r.arrival_id: r.is_duplicate for r in spark.read.parquet(f"{root}/flags").collect()}
         assert got == expect
         J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck2").awaitTermination()
-        updates = spark.read.parquet(f"{root}/quotes")
-        last = J.newest_batch(updates).collect()
+        last = J.current_quotes(spark.read.parquet(f"{root}/quotes")).collect()
         assert {r.pair for r in last} == set(quotes)
         for r in last:
             want = quotes[r.pair]
@@ -88,11 +91,9 @@ def test_ingest_restart_repeats_nothing(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-")
     half = len(rows) // 2
     land(spark, f"{root}/in", 0, [tuple(r) for r in rows[:half]])
-    for q in J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", f"{root}/rejects", f"{root}/ck"):
-        q.awaitTermination()
+    J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", f"{root}/rejects", f"{root}/ck").awaitTermination()
     land(spark, f"{root}/in", 1, [tuple(r) for r in rows[half:]])
-    for q in J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", f"{root}/rejects", f"{root}/ck"):
-        q.awaitTermination()
+    J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", f"{root}/rejects", f"{root}/ck").awaitTermination()
     valid = FEED.valid_ticks(feed)
     archive = spark.read.parquet(f"{root}/archive")
     hot = spark.read.parquet(f"{root}/hot")
@@ -103,12 +104,43 @@ def test_ingest_restart_repeats_nothing(spark, data_root):
     assert os.path.isdir(f"{root}/archive/dt=2026-03-02")
 
 
+def test_a_failure_between_two_sinks_repeats_no_row(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    # Made-up ticks of two days and a broken message.
+    rows = [(i, ts("2026-03-02 23:00:00"), ticker("A-USD", "1.0", f"2026-03-0{2 + i % 2}T00:00:0{i}Z", seq=i)) for i in range(6)]
+    land(spark, f"{root}/in", 0, [*rows, (6, ts("2026-03-02 23:00:00"), "{broken")])
+
+    def run(rejects):
+        J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", rejects, f"{root}/ck").awaitTermination()
+
+    with open(f"{root}/file", "w"):
+        pass
+    with pytest.raises(StreamingQueryException):
+        run(f"{root}/file/rejects")  # no folder can be made below a file
+    assert spark.read.parquet(f"{root}/archive").count() == 6
+    run(f"{root}/rejects")
+    for sink, ids in (("hot", [*range(6)]), ("archive", [*range(6)]), ("rejects", [6])):
+        assert sorted(r.arrival_id for r in spark.read.parquet(f"{root}/{sink}").collect()) == ids
+
+
+def test_only_changed_quotes_are_written(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    batches = [[("A-USD", "1.0", 1), ("B-USD", "2.0", 1)], [("B-USD", "3.0", 2)], [("A-USD", "9.0", 1)]]
+    for number, ticks in enumerate(batches):  # the last tick is a repeat by its sequence
+        land(spark, f"{root}/in", number, [(10 * number + i, ts("2026-03-02 00:10:00"), ticker(p, price, "2026-03-02T00:00:00Z", seq=seq))
+                                           for i, (p, price, seq) in enumerate(ticks)])
+        J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck").awaitTermination()
+    written = spark.read.parquet(f"{root}/quotes")
+    assert sorted((r.batch_id, r.pair, r.price) for r in written.collect()) == [(0, "A-USD", 1.0), (0, "B-USD", 2.0), (1, "B-USD", 3.0)]
+    assert {r.pair: r.price for r in J.current_quotes(written).collect()} == {"A-USD": 1.0, "B-USD": 3.0}
+
+
 def test_latest_quote_is_the_newest_arrival_across_batches(spark):
     root = tempfile.mkdtemp(prefix="run-")
     for batch, (price, time) in enumerate([("1.0", "2026-03-02T00:05:00Z"), ("2.0", "2026-03-02T00:01:00Z")]):
         land(spark, f"{root}/in", batch, [(batch, ts("2026-03-02 00:10:00"), ticker("BTC-USD", price, time, seq=batch + 1))])
         J.stream_latest_quotes(stream_of(spark, f"{root}/in"), f"{root}/quotes", f"{root}/ck").awaitTermination()
-    assert [r.price for r in J.newest_batch(spark.read.parquet(f"{root}/quotes")).collect()] == [2.0]
+    assert [r.price for r in J.current_quotes(spark.read.parquet(f"{root}/quotes")).collect()] == [2.0]
 
 
 def test_directory_tables_stream_whole_from_a_uri(spark):
@@ -131,11 +163,11 @@ def test_balances_follow_redeliveries_across_batches(spark):
         rows = [(len(seen) + i, ts("2026-03-02 00:00:00"), p) for i, p in enumerate(payloads)]
         seen += rows
         land(spark, f"{root}/in", number, rows)
-        J.stream_balances(stream_of(spark, f"{root}/in"), f"{root}/balances", f"{root}/ck").awaitTermination()
+        LS.stream_orders(stream_of(spark, f"{root}/in"), f"{root}/ledger", f"{root}/ck").awaitTermination()
         trades = L.clear_orders(O.valid_orders(spark.createDataFrame(seen, FEED_SCHEMA)))
         want = {(r.portfolio_id, r.currency): r.amount for r in L.ledger_balances(L.balance_deltas(trades)).collect()}
         got = {(r.portfolio_id, r.currency): r.amount
-               for r in J.current_balances(spark.read.parquet(f"{root}/balances")).collect()}
+               for r in LS.balances(DayTables(spark, f"{root}/ledger", LS.SCHEMAS)).collect()}
         assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
