@@ -5,18 +5,20 @@ contain it. Adding documents adds their counts and deleting documents
 subtracts them, so either can be undone at any time. Beside it stand cuckoo
 filters, one per shard of the key space, over the keys that have reached the
 limit. Cuckoo filters can forget entries, so they follow the table in both
-directions (``update_filters``). They are small enough to send to every task,
-where they pick out the few lines worth an exact look-up: only those are
-shuffled and joined with the table.
+directions: ``follow_changes`` brings both up to date with added and deleted
+documents, and looks only at the keys of those. The filters are small enough to
+send to every task, where they pick out the few lines worth an exact look-up:
+only those are shuffled and joined with the table.
 
-A filter holds at most ``SLOTS * MOST_BUCKETS`` keys. A shard with more has no
-filter, and all of its lines are looked up in the table.
+A filter holds at most ``MOST_KEYS`` keys. A shard with more has no filter, and
+all of its lines are looked up in the table.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,7 @@ from candlewick.session import materialize, ship_package
 SHARDS = 256
 SLOTS = 4
 MOST_BUCKETS = 1 << 15
+MOST_KEYS = int(SLOTS * MOST_BUCKETS * 0.9)
 MOST_KICKS = 500
 BLANK = b" \t\n\x0b\x0c\r"
 
@@ -108,6 +111,10 @@ class CuckooFilter:
         return ((self.table[first] == tags[:, None]) | (self.table[second] == tags[:, None])).any(axis=1)
 
 
+#: The filter of each shard that has frequent keys, or None where they are too many for one.
+Filters = dict[int, CuckooFilter | None]
+
+
 def line_references(docs: DataFrame, min_chars: int = 1, text_col: str = "text") -> DataFrame:
     """Reference table ``(key, docs)`` of a set of documents. Repeats within a
     task are added up before the shuffle."""
@@ -140,37 +147,69 @@ def _shard(key: str = "key"):
     return F.conv(F.hex(F.substring(key, 1, 1)), 16, 10).cast("int")
 
 
-def build_filters(table: DataFrame, min_docs: int) -> dict[int, CuckooFilter | None]:
-    """Filters of the keys in at least ``min_docs`` documents, by shard; at
-    most ``SHARDS`` of them, each of bounded size."""
-    ship_package(table.sparkSession)
+def _fill(keys: DataFrame, fill: Callable[[pd.DataFrame], CuckooFilter | None]) -> Filters:
+    """Run ``fill`` on the keys of each shard. Shards with over ``MOST_KEYS`` of
+    them are told by their count and get no filter."""
+    ship_package(keys.sparkSession)
+    sharded = keys.withColumn("shard", _shard())
+    counts = {r["shard"]: r["count"] for r in sharded.groupBy("shard").count().collect()}
+    fitting = [shard for shard, count in counts.items() if count <= MOST_KEYS]
 
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        made = CuckooFilter.of(rows["key"].tolist())
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        made = fill(rows)
         return pd.DataFrame({"shard": [rows["shard"].iloc[0]], "slots": [made and made.table.tobytes()]})
 
-    frequent = table.where(F.col("docs") >= min_docs).select(_shard().alias("shard"), "key")
-    built = frequent.groupBy("shard").applyInPandas(build, "shard int, slots binary").collect()
-    return {r["shard"]: r["slots"] and CuckooFilter(table=np.frombuffer(r["slots"], np.uint16).reshape(-1, SLOTS).copy())
-            for r in built}
+    made = (sharded.where(F.col("shard").isin(fitting)).groupBy("shard").applyInPandas(run, "shard int, slots binary").collect()
+            if fitting else [])
+    return dict.fromkeys(counts) | {
+        r["shard"]: r["slots"] and CuckooFilter(table=np.frombuffer(r["slots"], np.uint16).reshape(-1, SLOTS).copy()) for r in made}
 
 
-def update_filters(filters: dict[int, CuckooFilter | None], reached: Iterable[bytes],
-                   fell_below: Iterable[bytes]) -> dict[int, CuckooFilter | None]:
-    """Filters after some keys reached the limit and others fell below it, as
-    documents were added and deleted. A filter without room for a new key
-    gives up its shard to the exact table."""
-    for key in fell_below:
-        if filters.get(key[0]):
-            filters[key[0]].discard(key)
-    for key in reached:
-        held = filters.setdefault(key[0], CuckooFilter(64))
-        if held and not held.add(key):
-            filters[key[0]] = None
-    return filters
+def build_filters(table: DataFrame, min_docs: int) -> Filters:
+    """Filters of the keys in at least ``min_docs`` documents, by shard; at
+    most ``SHARDS`` of them, each of bounded size."""
+    return _fill(table.where(F.col("docs") >= min_docs).select("key"), lambda rows: CuckooFilter.of(rows["key"].tolist()))
 
 
-def _candidates(filters: dict[int, CuckooFilter | None], keys: set[bytes]) -> list[bytes]:
+def follow_changes(table: DataFrame, filters: Filters, min_docs: int = 10, added: DataFrame | None = None,
+                   deleted: DataFrame | None = None, min_chars: int = 1, text_col: str = "text") -> tuple[DataFrame, Filters]:
+    """The reference table and its filters after documents were added and
+    deleted, ready for ``drop_repeated_lines``.
+
+    The filters must be those of ``table`` at the same ``min_docs``, and deleted
+    documents must be among those that it counts. Only keys that reached the
+    limit or fell below it touch a filter. One without room for its new keys is
+    built anew from the table. Null and empty texts have no keys and change
+    nothing.
+    """
+    changes = [line_references(docs, min_chars, text_col).withColumn("docs", F.col("docs") * sign)
+               for docs, sign in ((added, 1), (deleted, -1)) if docs is not None]
+    if not changes:
+        return table, filters
+    change = materialize(reduce(add_references, changes).where("docs <> 0"))
+    after = materialize(add_references(table, change).where("docs > 0"))
+    before = F.coalesce(table["docs"], F.lit(0))
+    now = before + change["docs"]
+    crossed = materialize(change.join(table, "key", "left").where((before >= min_docs) != (now >= min_docs))
+                          .select("key", (now >= min_docs).alias("reached")))
+
+    def update(rows: pd.DataFrame) -> CuckooFilter | None:
+        held = filters.get(rows["shard"].iloc[0])
+        if held is None:
+            return None
+        held = CuckooFilter(table=held.table.copy())
+        for key in rows["key"][~rows["reached"]]:
+            held.discard(key)
+        return held if all(map(held.add, rows["key"][rows["reached"]])) else None
+
+    updated = _fill(crossed, update)
+    outgrown = [shard for shard, held in updated.items() if held is None]
+    if outgrown:
+        updated |= build_filters(after.where(_shard().isin(outgrown)), min_docs)
+    return after, filters | updated
+
+
+def _candidates(filters: Filters, keys: set[bytes]) -> list[bytes]:
     """Those keys that the filters may hold."""
     by_shard: dict[int, list[bytes]] = {}
     for key in keys:
@@ -185,14 +224,15 @@ def _candidates(filters: dict[int, CuckooFilter | None], keys: set[bytes]) -> li
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, table: DataFrame | None = None,
-                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                        filters: Filters | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines whose key occurs in at least ``min_docs``
     documents, in all documents.
 
     All columns stay; ``n_lines`` (before dropping) and ``n_dropped`` are
     added, and replace columns of those names. The kept lines are joined by
-    line breaks. ``table`` is a reference table that covers ``docs``; without
-    one it is counted from ``docs``. Each row counts as a document, also if its
+    line breaks. ``table`` is a reference table that covers ``docs``, and
+    ``filters`` are those that ``follow_changes`` keeps beside it; what is not
+    given is made from ``docs``. Each row counts as a document, also if its
     id or text is repeated. A null text is one empty line, and comes back
     empty; an empty table gives an empty result.
     """
@@ -200,13 +240,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ship_package(spark)
     table = line_references(docs, min_chars, text_col) if table is None else table
     frequent = materialize(table.where(F.col("docs") >= min_docs))
-    filters = spark.sparkContext.broadcast(build_filters(frequent, min_docs))
+    sent = spark.sparkContext.broadcast(build_filters(frequent, min_docs) if filters is None else filters)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at, found = [], []
             for i, text in enumerate(batch.column(1)):
-                hits = _candidates(filters.value, set(line_keys(text.as_py(), min_chars)[1]))
+                hits = _candidates(sent.value, set(line_keys(text.as_py(), min_chars)[1]))
                 at += [i] * len(hits)
                 found += hits
             yield pa.RecordBatch.from_arrays(

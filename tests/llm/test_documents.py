@@ -8,13 +8,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from candlewick.llm import line_dedup
 from candlewick.llm.components import connected_components
 from candlewick.llm.graph_search import build_index, search_index
 from candlewick.llm.imatch import fingerprint, lexicon, likeness
 from candlewick.llm.languages import UNDETERMINED, fit_languages, identify_languages
 from candlewick.llm.licenses import scan_licenses
-from candlewick.llm.line_dedup import (CuckooFilter, add_references, build_filters, drop_repeated_lines, line_keys,
-                                       line_references, remove_references, update_filters)
+from candlewick.llm.line_dedup import (CuckooFilter, add_references, build_filters, drop_repeated_lines, follow_changes,
+                                       line_keys, line_references, remove_references)
 from candlewick.llm.sharding import partition_contiguous, shard_documents
 from candlewick.llm.simhash import LONG_LIST, drop_near_duplicates, fingerprint_links, near_duplicates
 from pyspark.sql import functions as F
@@ -51,10 +52,37 @@ def test_reference_counts_are_reversible(spark):
     b = line_keys("b")[1][0]
     filters = build_filters(both, min_docs=3)
     assert filters[b[0]].contains(np.frombuffer(b, "<u8").reshape(1, 2)).all()
-    update_filters(filters, reached=[], fell_below=[b])
+    _, filters = follow_changes(both, filters, min_docs=3, deleted=documents(spark, ["b\nc", "c"]))
     assert not filters[b[0]].contains(np.frombuffer(b, "<u8").reshape(1, 2)).any()
 
 
+@pytest.mark.parametrize("most_keys", [line_dedup.MOST_KEYS, 3])
+def test_added_and_deleted_documents_leave_what_a_fresh_run_gives(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(line_dedup, "MOST_KEYS", most_keys)  # with 3, most shards do without a filter
+    pick = random.Random(3)
+
+    def some(count):
+        return ["\n".join(f"Line {pick.randrange(1500)}" for _ in range(60)) for _ in range(count)] + [None, "", " \n"]
+
+    corpus = some(60)
+    table = line_references(documents(spark, corpus))
+    filters = build_filters(table, min_docs=4)
+    for added, gone in ((some(50), 0), ([], 70), (some(20), 30), ([], 0)):
+        table, filters = follow_changes(table, filters, 4, documents(spark, added) if added else None,
+                                        documents(spark, corpus[:gone]) if gone else None)
+        corpus = corpus[gone:] + added
+        docs = documents(spark, corpus)
+        count = Counter(k for t in corpus for k in {line.strip().lower() for line in (t or "").split("\n")} - {""})
+        want = ["\n".join(line for line in (t or "").split("\n") if count[line.strip().lower()] < 4) for t in corpus]
+        kept = drop_repeated_lines(docs, 4, table=table, filters=filters)
+        assert [r.text for r in kept.orderBy("doc_id").collect()] == want
+        assert sorted(table.collect()) == sorted(line_references(docs).collect())
+        frequent = [k for k, n in count.items() if n >= 4]
+        if most_keys > 3:  # no filter was given up, and each still knows its keys
+            keys = [line_keys(k)[1][0] for k in frequent]
+            assert keys and all(filters[k[0]].contains(np.frombuffer(k, "<u8").reshape(1, 2)).all() for k in keys)
+
+
 def test_cuckoo_filter_holds_what_it_was_given():
     rng = random.Random(5)
     keys = [rng.randbytes(16) for _ in range(3000)]
