@@ -21,7 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components
@@ -89,20 +89,20 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     through others."""
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    key = Window.partitionBy("key")
-    postings = materialize(distinct.select("fingerprint", _index_keys(F.col("fingerprint"), max_bits).alias("key"))
-                           .withColumn("n", F.count("*").over(key)).where("n > 1"))
+    index = materialize(distinct.select("fingerprint", _index_keys(F.col("fingerprint"), max_bits).alias("key")))
+    # Only counts are gathered by key here, so a list of any length is no single task's work.
+    long_lists = materialize(index.groupBy("key").count().where(F.col("count") > LONG_LIST).select("key"))
 
     differing = F.col("a").bitwiseXOR(F.col("b"))
     shared = sum((F.when(differing.bitwiseAND(F.lit(_signed(0xFF << 8 * i))) == 0, 1).otherwise(0) for i in range(8)),
                  F.lit(0))
-    lists = (postings.where(F.col("n") <= LONG_LIST).groupBy("key")
-             .agg(F.collect_list("fingerprint").alias("members")))
+    lists = (index.join(long_lists, "key", "left_anti").groupBy("key")
+             .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
     pairs = (lists.select("members", F.explode("members").alias("a"))
              .select("a", F.explode(F.filter("members", lambda b: b > F.col("a"))).alias("b"))
              .where((shared >= 8 - max_bits) & (F.bit_count(differing) <= max_bits)))
 
-    crowded = postings.where(F.col("n") > LONG_LIST).select("fingerprint").distinct()
+    crowded = index.join(long_lists, "key", "left_semi").select("fingerprint").distinct()
     around = crowded.select("fingerprint", F.explode(_hubs(F.col("fingerprint"), max_bits)).alias("hub"))
     least = around.groupBy("hub").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
     hubs = around.join(least, "hub").select(F.col("fingerprint").alias("a"), "b").where("a <> b")
