@@ -30,7 +30,7 @@ def book_breaks(spark: SparkSession, root: str) -> DataFrame:
 
 def gate_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """How the price moved after the entries that each risk gate blocked."""
-    return H.gate_outcomes(materialize(decisions.risk_gates_full(spark, root)))
+    return H.gate_outcomes(materialize(decisions.counted_risk_gates(spark, root)))
 
 
 def pair_readiness(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Readiness of pairs and outcomes of gates on small worked cases."""
 
+import datetime as dt
+
 from candlewick.operators.audits import execution_costs, pair_readiness
 from candlewick.operators.hindsight import gate_outcomes
 from helpers import ts
@@ -37,3 +39,12 @@ def test_a_dear_quote_shows_as_shortfall(spark):
                                   "pair string, event_time timestamp, sequence long, arrival_id long, best_bid double, best_ask double")
     row = execution_costs(trades, ticks).first()
     assert (row.quote_age_seconds, round(row.slippage_pct, 9), round(row.shortfall, 9)) == (30.0, 0.08, 0.06)
+
+
+def test_gate_outcomes_count_every_portfolio_of_a_shared_state(spark):
+    t = ts("2026-03-02 12:00:00")
+    rows = [(3, "A", t, "drawdown", 10.0, 0.5, 0.5, "Bullish"), (1, "A", t, None, 10.0, 0.5, 0.5, "Bullish"),
+            (4, "A", t + dt.timedelta(hours=1), None, 11.0, 0.0, 0.5, "Bullish"), (2, "B", t, "drawdown", 10.0, 0.5, 0.5, "Bullish")]
+    gates = spark.createDataFrame(rows, "portfolios long, pair string, decision_time timestamp, block_reason string, price double, "
+                                        "similarity double, avg_outcome double, sentiment string")
+    assert sorted(map(tuple, gate_outcomes(gates).collect())) == [("drawdown", 5, 3, 3, 10.0), ("none", 1, 1, 1, 10.0)]
