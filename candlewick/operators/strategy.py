@@ -121,6 +121,19 @@ class _Book:
         self.max_dd = np.zeros(n)
         self.last_ts = None
         self.seq = 0
+        # What a signal needs at least to matter to any set of the group.
+        self.least_enter, self.least_ok, self.most_exit = self.enter.min(), self.ok_floor.min(), self.exit.max()
+        self.open: set[str] = set()
+
+    def idle(self, day: int, pair: str, sim: float, ao: float) -> bool:
+        """Whether no set of the group can act on a signal. Equity changes only
+        with an action, so after a day's first signal such a one changes nothing
+        and can be passed over."""
+        if pair not in self.qty:
+            n = len(self.ids)
+            self.qty[pair], self.entry[pair], self.buy_fee[pair] = np.zeros(n), np.zeros(n), np.zeros(n)
+            self.order.append(pair)
+        return day == self.day and not (sim >= self.least_enter and ao > self.least_ok or pair in self.open and sim < self.most_exit)
 
     def _round_trip(self, mask: np.ndarray, pnl: np.ndarray) -> None:
         self.rt_n += mask
@@ -136,17 +149,10 @@ class _Book:
         self.ret_m2 += np.where(mask, delta * (x - self.ret_mean), 0.0)
 
     def step(self, ts, day: int, pair: str, price: float, sim: float, ao: float, amo: float, emit: list | None):
-        self.last_ts = ts
         if day != self.day:
             self.day = day
             self.snapshot = self.cash + self.posval
             self.breaker = np.zeros_like(self.breaker)
-        if pair not in self.qty:
-            n = len(self.ids)
-            self.qty[pair] = np.zeros(n)
-            self.entry[pair] = np.zeros(n)
-            self.buy_fee[pair] = np.zeros(n)
-            self.order.append(pair)
         q = self.qty[pair]
         holding = q > 0
         flat = ~holding
@@ -166,6 +172,7 @@ class _Book:
             self.qty[pair] = np.where(buy, qb, self.qty[pair])
             self.entry[pair] = np.where(buy, price, self.entry[pair])
             self.buy_fee[pair] = np.where(buy, fee, self.buy_fee[pair])
+            self.open.add(pair)
             self.buys += buy
             self.fees += np.where(buy, fee, 0.0)
         if sell.any():
@@ -179,6 +186,8 @@ class _Book:
             self.sells += sell
             self.fees += np.where(sell, fee, 0.0)
             self.qty[pair] = np.where(sell, 0.0, self.qty[pair])
+            if not self.qty[pair].any():
+                self.open.discard(pair)
         self.blocked += blocked
         equity = self.cash + self.posval
         acted = buy | blocked | sell
@@ -261,8 +270,10 @@ def _kernel(groups: dict[int, list[tuple]], emit_rows: bool):
                     if book is not None:
                         yield finish(book)
                     current, book = grp, _Book(groups[int(grp)])
-                book.step(ts, int(day), pair, float(price), float(sim), float(ao), float(amo),
-                          pending if emit_rows else None)
+                book.last_ts = ts
+                if not book.idle(day, pair, sim, ao):
+                    book.step(ts, int(day), pair, float(price), float(sim), float(ao), float(amo),
+                              pending if emit_rows else None)
             if emit_rows and pending:
                 yield pd.DataFrame(pending, columns=TRADE_SCHEMA.fieldNames())
                 pending.clear()

@@ -117,3 +117,13 @@ def test_sweep_grid_and_groups_agree(spark):
     one = ST.report(df, {"enter_similarity": sub[9][1], "exit_similarity": sub[9][2], "min_outcome_pct": sub[9][3],
                          "min_viability_ratio": sub[9][4]}).collect()[0]
     assert one.net_pnl == a[10].net_pnl and one.total_trades == a[10].total_trades
+
+
+def test_signals_that_no_set_can_act_on_are_passed_over():
+    book = ST._Book([(1, 0.20, 0.10, 0.1, 1.5), (2, 0.30, 0.15, 0.0, 1.0)])
+    assert not book.idle(0, "A", 0.0, 0.0)                        # the day's first signal sets its opening equity
+    book.step("t", 0, "A", 10.0, 0.0, 0.0, 0.0, None)
+    assert book.idle(0, "A", 0.05, 0.5) and book.idle(0, "A", 0.5, 0.0)
+    assert not book.idle(0, "A", 0.20, 0.05)
+    book.step("t", 0, "A", 10.0, 0.3, 0.5, 1.0, None)             # both sets buy
+    assert not book.idle(0, "A", 0.12, 0.5) and book.idle(0, "B", 0.12, 0.5) and book.idle(0, "A", 0.17, 0.0)
