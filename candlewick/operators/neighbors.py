@@ -24,6 +24,7 @@ from candlewick.functions.columns import fresh_columns
 from candlewick.session import materialize, ship_package
 
 DEFAULT_BLOCK_SECONDS = 7 * 86_400
+CELLS = 250_000  # distances computed at once: 2 MB, which stay in a core's cache
 
 _LOCAL_SCHEMA = T.StructType([
     T.StructField("pair", T.StringType()),
@@ -40,23 +41,25 @@ def local_top_k(k: int, strict: bool):
         if q.empty or p.empty:
             return pd.DataFrame({"pair": np.array([], object), "qid": np.array([], np.int64),
                                  "window_start": pd.to_datetime([], unit="us", utc=True), "distance": np.array([], np.float64)})
-        qv = np.stack(q["vector"].to_numpy()).astype(np.float64)
-        pv = np.stack(p["vector"].to_numpy()).astype(np.float64)
+        qv = np.stack(q["vector"].to_numpy()).astype(np.float64).T.copy()
+        pv = np.stack(p["vector"].to_numpy()).astype(np.float64).T.copy()
         q_cut = q["cutoff_us"].to_numpy(np.int64)
         p_av = p["avail_us"].to_numpy(np.int64)
         p_ws = p["ws_us"].to_numpy(np.int64)
         pair = q["pair"].iloc[0]
         out_q, out_ws, out_d = [], [], []
-        step = max(1, 4_000_000 // max(len(p), 1))
+        step = max(1, CELLS // max(len(p), 1))
         for lo in range(0, len(q), step):
             hi = min(len(q), lo + step)
             # Squared distance summed dimension by dimension, in order.
             d = np.zeros((hi - lo, len(p)), dtype=np.float64)
-            for j in range(qv.shape[1]):
-                diff = qv[lo:hi, j][:, None] - pv[None, :, j]
-                d += diff * diff
-            ok = (p_av[None, :] < q_cut[lo:hi, None]) if strict else (p_av[None, :] <= q_cut[lo:hi, None])
-            d = np.where(ok, d, np.inf)
+            diff = np.empty_like(d)
+            for of_queries, of_patterns in zip(qv, pv):
+                np.subtract(of_queries[lo:hi, None], of_patterns, out=diff)
+                np.multiply(diff, diff, out=diff)
+                d += diff
+            late = (p_av[None, :] >= q_cut[lo:hi, None]) if strict else (p_av[None, :] > q_cut[lo:hi, None])
+            d[late] = np.inf
             if d.shape[1] > k:
                 kth = np.partition(d, k - 1, axis=1)[:, k - 1]
                 keep = (d <= kth[:, None]) & np.isfinite(d)

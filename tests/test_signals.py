@@ -117,3 +117,22 @@ def test_leaderboard_ranks_by_profit_then_id(spark):
               "min_viability_ratio double, net_pnl double, return_pct double, total_trades long"), top=3, bottom=2).collect()
     assert [(r.board, r.place, r.param_id) for r in board] == [
         ("top", 1, 2), ("top", 2, 3), ("top", 3, 1), ("bottom", 1, 5), ("bottom", 2, 4)]
+
+
+def test_nearest_patterns_of_large_blocks_take_little_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+    from candlewick.operators.neighbors import local_top_k
+
+    vectors = np.random.default_rng(0).normal(size=(4000, 12))
+    times = np.arange(4000)
+    queries = pd.DataFrame({"pair": "A", "qid": times, "cutoff_us": times + 4000, "vector": list(vectors)})
+    patterns = pd.DataFrame({"ws_us": times, "avail_us": times, "vector": list(vectors[::-1])})
+    tracemalloc.start()
+    found = local_top_k(1, strict=True)(queries, patterns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 4000 and (found["distance"] == 0).all()
+    assert peak < 20e6
