@@ -5,9 +5,9 @@ breaker feeds back into entries, so one parameter set must see the signals
 in time order. Parallelism therefore comes from parameter sets. The signal
 table is copied once per *group* of sets (not once per set), range-sorted
 within partitions by (group, timestamp, pair), and streamed through
-``mapInPandas``: the kernel keeps the state of every set of its group in
-NumPy arrays and advances them together, one signal at a time, reading the
-partition batch by batch. Memory per task is one batch plus O(1) per set;
+``mapInPandas`` batch by batch. NumPy finds the signals of a batch that a set
+may act on, and only these are walked one at a time. Memory per task is one
+batch plus the open positions of each set;
 round-trip statistics are kept online (count, sums and Welford's mean and
 variance), never as lists.
 """
@@ -32,6 +32,7 @@ FEE_RATE = 0.001
 DRAWDOWN_LIMIT = 0.98
 VIABILITY_UNIT = 0.3      # avg_max_outcome must reach 0.3% times the viability ratio
 SHARPE_SCALE = math.sqrt(252)
+DAY_US = 86_400_000_000
 
 DEFAULTS = {"enter_similarity": 0.20, "exit_similarity": 0.10, "min_outcome_pct": 0.1,
             "min_viability_ratio": 1.5}
@@ -88,197 +89,221 @@ def parameter_table(spark: SparkSession, grid: Sequence[tuple] | None = None) ->
     return spark.createDataFrame(list(grid or parameter_grid()), PARAM_SCHEMA)
 
 
+class _Account:
+    """State and report figures of one parameter set."""
+
+    def __init__(self, param_id: int, enter: float, leave: float, min_outcome: float, viability: float):
+        self.id, self.enter, self.exit = param_id, enter, leave
+        self.ok_floor, self.viable_floor = max(min_outcome, 0.0), VIABILITY_UNIT * viability
+        self.cash, self.posval, self.snapshot, self.breaker = STARTING_CASH, 0.0, STARTING_CASH, False
+        self.day = None
+        self.held: dict[str, tuple[float, float, float]] = {}  # quantity, entry price and fee of each open position
+        self.buys = self.sells = self.blocked = self.round_trips = self.wins = 0
+        self.fees = self.win_sum = self.loss_sum = self.ret_mean = self.ret_m2 = self.max_dd = 0.0
+        self.peak = STARTING_CASH
+
+    def act(self, day: int, pair: str, price: float, sim: float, ao: float, amo: float) -> tuple[str, float | None] | None:
+        """What the set does at a signal, with the quantity; None for nothing.
+        Equity changes only with a trade, so signals that the set does nothing at can be left out."""
+        if day != self.day:
+            self.day, self.snapshot, self.breaker = day, self.cash + self.posval, False
+        if pair in self.held:
+            if not sim < self.exit:
+                return None
+            quantity, entry, buy_fee = self.held.pop(pair)
+            fill = price * (1 - SLIPPAGE)
+            fee = fill * quantity * FEE_RATE
+            self.cash += fill * quantity * (1 - FEE_RATE)
+            self.posval -= quantity * entry
+            self._round_trip((price - entry) * quantity - buy_fee - fee)
+            done = "SELL"
+        else:
+            if not (sim >= self.enter and ao > self.ok_floor):
+                return None
+            if self.breaker or not (amo > 0 and amo >= self.viable_floor):
+                self.blocked += 1
+                return "BLOCKED", None
+            if not self.cash >= TRADE_USD:
+                return None
+            quantity = TRADE_USD / price
+            fill = price * (1 + SLIPPAGE)
+            fee = fill * quantity * FEE_RATE
+            self.cash -= fill * quantity * (1 + FEE_RATE)
+            self.posval += quantity * price
+            if quantity > 0:
+                self.held[pair] = quantity, price, fee
+            self.buys += 1
+            done = "BUY"
+        self.fees += fee
+        equity = self.cash + self.posval
+        self.peak = max(self.peak, equity)
+        self.max_dd = max(self.max_dd, (self.peak - equity) / self.peak)
+        self.breaker = self.breaker or equity < DRAWDOWN_LIMIT * self.snapshot
+        return done, quantity
+
+    def _round_trip(self, pnl: float) -> None:
+        self.sells += 1
+        self.round_trips += 1
+        if pnl > 0:
+            self.wins += 1
+            self.win_sum += pnl
+        else:
+            self.loss_sum += pnl
+        delta = pnl / TRADE_USD - self.ret_mean
+        self.ret_mean += delta / self.round_trips
+        self.ret_m2 += delta * (pnl / TRADE_USD - self.ret_mean)
+
+    def close(self, pair: str) -> tuple[float, float]:
+        """Close a position at its entry price; gives its quantity and that price."""
+        quantity, entry, _ = self.held.pop(pair)
+        self.cash += quantity * entry
+        self.posval -= quantity * entry
+        self._round_trip(0.0)
+        return quantity, entry
+
+
 class _Book:
-    """State of every parameter set of one group."""
+    """The parameter sets of one group."""
 
     def __init__(self, params: Sequence[tuple]):
-        p = np.array([list(x[1:]) for x in params], dtype=np.float64)
-        self.ids = np.array([x[0] for x in params], dtype=np.int64)
-        self.enter, self.exit, self.min_out, self.viab = p[:, 0], p[:, 1], p[:, 2], p[:, 3]
-        self.ok_floor = np.maximum(self.min_out, 0.0)
-        n = len(params)
-        self.cash = np.full(n, STARTING_CASH)
-        self.posval = np.zeros(n)
-        self.snapshot = np.full(n, STARTING_CASH)
-        self.breaker = np.zeros(n, dtype=bool)
+        self.accounts = [_Account(*x) for x in params]
         self.day = None
-        self.qty: dict[str, np.ndarray] = {}
-        self.entry: dict[str, np.ndarray] = {}
-        self.order: list[str] = []
-        self.buy_fee: dict[str, np.ndarray] = {}
-        # Report accumulators.
-        self.buys = np.zeros(n, dtype=np.int64)
-        self.sells = np.zeros(n, dtype=np.int64)
-        self.blocked = np.zeros(n, dtype=np.int64)
-        self.fees = np.zeros(n)
-        self.rt_n = np.zeros(n, dtype=np.int64)
-        self.wins = np.zeros(n, dtype=np.int64)
-        self.win_sum = np.zeros(n)
-        self.loss_sum = np.zeros(n)
-        self.ret_mean = np.zeros(n)
-        self.ret_m2 = np.zeros(n)
-        self.peak = np.full(n, STARTING_CASH)
-        self.max_dd = np.zeros(n)
+        self.order: dict[str, None] = {}  # pairs as they first appeared
         self.last_ts = None
         self.seq = 0
         # What a signal needs at least to matter to any set of the group.
-        self.least_enter, self.least_ok, self.most_exit = self.enter.min(), self.ok_floor.min(), self.exit.max()
+        self.least_enter, self.most_exit = min(a.enter for a in self.accounts), max(a.exit for a in self.accounts)
+        self.least_ok = min(a.ok_floor for a in self.accounts)
         self.open: set[str] = set()
 
     def idle(self, day: int, pair: str, sim: float, ao: float) -> bool:
         """Whether no set of the group can act on a signal. Equity changes only
         with an action, so after a day's first signal such a one changes nothing
         and can be passed over."""
-        if pair not in self.qty:
-            n = len(self.ids)
-            self.qty[pair], self.entry[pair], self.buy_fee[pair] = np.zeros(n), np.zeros(n), np.zeros(n)
-            self.order.append(pair)
+        self.order.setdefault(pair)
         return day == self.day and not (sim >= self.least_enter and ao > self.least_ok or pair in self.open and sim < self.most_exit)
 
-    def _round_trip(self, mask: np.ndarray, pnl: np.ndarray) -> None:
-        self.rt_n += mask
-        win = mask & (pnl > 0)
-        loss = mask & ~(pnl > 0)
-        self.wins += win
-        self.win_sum += np.where(win, pnl, 0.0)
-        self.loss_sum += np.where(loss, pnl, 0.0)
-        x = pnl / TRADE_USD
-        delta = np.where(mask, x - self.ret_mean, 0.0)
-        safe_n = np.maximum(self.rt_n, 1)
-        self.ret_mean += np.where(mask, delta / safe_n, 0.0)
-        self.ret_m2 += np.where(mask, delta * (x - self.ret_mean), 0.0)
-
     def step(self, ts, day: int, pair: str, price: float, sim: float, ao: float, amo: float, emit: list | None):
-        if day != self.day:
-            self.day = day
-            self.snapshot = self.cash + self.posval
-            self.breaker = np.zeros_like(self.breaker)
-        q = self.qty[pair]
-        holding = q > 0
-        flat = ~holding
-        ok = ao > self.ok_floor
-        viable = (amo > 0) & (amo >= VIABILITY_UNIT * self.viab)
-        cand = flat & (sim >= self.enter) & ok
-        enter_ok = cand & ~self.breaker & viable
-        buy = enter_ok & (self.cash >= TRADE_USD)
-        blocked = cand & ~enter_ok
-        sell = holding & (sim < self.exit)
-        if buy.any():
-            qb = TRADE_USD / price
-            fill = price * (1 + SLIPPAGE)
-            fee = fill * qb * FEE_RATE
-            self.cash = np.where(buy, self.cash - fill * qb * (1 + FEE_RATE), self.cash)
-            self.posval = np.where(buy, self.posval + qb * price, self.posval)
-            self.qty[pair] = np.where(buy, qb, self.qty[pair])
-            self.entry[pair] = np.where(buy, price, self.entry[pair])
-            self.buy_fee[pair] = np.where(buy, fee, self.buy_fee[pair])
-            self.open.add(pair)
-            self.buys += buy
-            self.fees += np.where(buy, fee, 0.0)
-        if sell.any():
-            qs = np.where(sell, q, 0.0)
-            fill = price * (1 - SLIPPAGE)
-            fee = fill * qs * FEE_RATE
-            self.cash = np.where(sell, self.cash + fill * qs * (1 - FEE_RATE), self.cash)
-            self.posval = np.where(sell, self.posval - qs * self.entry[pair], self.posval)
-            pnl = (price - self.entry[pair]) * qs - self.buy_fee[pair] - fee
-            self._round_trip(sell, pnl)
-            self.sells += sell
-            self.fees += np.where(sell, fee, 0.0)
-            self.qty[pair] = np.where(sell, 0.0, self.qty[pair])
-            if not self.qty[pair].any():
-                self.open.discard(pair)
-        self.blocked += blocked
-        equity = self.cash + self.posval
-        acted = buy | blocked | sell
-        if acted.any():
-            self.peak = np.where(acted, np.maximum(self.peak, equity), self.peak)
-            self.max_dd = np.where(acted, np.maximum(self.max_dd, (self.peak - equity) / self.peak), self.max_dd)
-            if emit is not None:
-                for kind, mask, qarr in (("BUY", buy, self.qty[pair]), ("BLOCKED", blocked, None),
-                                         ("SELL", sell, q)):
-                    for i in np.nonzero(mask)[0]:
-                        self.seq += 1
-                        emit.append((int(self.ids[i]), self.seq, ts, pair, kind, price,
-                                     None if qarr is None else float(qarr[i]), float(self.cash[i]),
-                                     float(equity[i])))
-        self.breaker = self.breaker | (equity < DRAWDOWN_LIMIT * self.snapshot)
+        """Take all sets through one signal, so that their actions come in order of time."""
+        self.day = day
+        for account in self.accounts:
+            done = account.act(day, pair, price, sim, ao, amo)
+            if done and emit is not None:
+                self._emit(emit, account, ts, pair, done[0], price, done[1])
+        (self.open.add if any(pair in a.held for a in self.accounts) else self.open.discard)(pair)
+
+    def advance(self, signals: pd.DataFrame) -> None:
+        """Take each set by itself through a batch of signals in order of time.
+
+        A set looks only at signals that it may enter or leave a position at. Of
+        those to leave at, the first after one to enter at is enough: the pair is
+        not held at the others."""
+        pairs, names = pd.factorize(signals["pair"], use_na_sentinel=False)
+        self.order.update(dict.fromkeys(names))
+        by_pair = np.argsort(pairs, kind="stable")
+        days, sim, ao, amo = (signals["ts_us"].to_numpy(np.int64) // DAY_US,
+                              *(signals[c].to_numpy(np.float64) for c in ("similarity", "avg_outcome", "avg_max_outcome")))
+        rows = list(zip(days.tolist(), signals["pair"], signals["price"].tolist(), sim.tolist(), ao.tolist(), amo.tolist()))
+        names, pairs, sim, ao, amo = signals["pair"].tolist(), pairs[by_pair], sim[by_pair], ao[by_pair], amo[by_pair]
+        for account in self.accounts:
+            enter, leave = (sim >= account.enter) & (ao > account.ok_floor), sim < account.exit
+            found = np.flatnonzero(enter | leave)
+            only_leave, of = ~enter[found], pairs[found]
+            # Signals of a kind that only count as blocked stand together as one.
+            never = enter[found] & ~leave[found] & ~((amo[found] > 0) & (amo[found] >= account.viable_floor))
+            same = of[1:] == of[:-1]
+            first = np.ones(len(found), bool)
+            first[1:] = ~(same & (only_leave[1:] & only_leave[:-1] | never[1:] & never[:-1]))
+            starts = np.flatnonzero(first)
+            times = np.diff(starts, append=len(found))
+            where = by_pair[found[starts]]
+            order = np.argsort(where)
+            held = account.held
+            for row, leaves, enters, blocks, n in zip(*(x[order].tolist() for x in (
+                    where, leave[found[starts]], ~only_leave[starts], never[starts], times))):
+                if names[row] in held:
+                    if leaves:
+                        account.act(*rows[row])
+                elif blocks:
+                    account.blocked += n
+                elif enters and (account.cash >= TRADE_USD or account.breaker):
+                    account.act(*rows[row])
+
+    def _emit(self, emit: list, account: _Account, ts, pair: str, action: str, price: float, quantity: float | None) -> None:
+        self.seq += 1
+        emit.append((account.id, self.seq, ts, pair, action, price, quantity, account.cash, account.cash + account.posval))
 
     def close_all(self, emit: list | None) -> None:
         """Close every open position at its entry price, stamped with the
         last signal's time; a close counts as a sell and a losing round trip."""
         for pair in self.order:
-            q = self.qty[pair]
-            held = q > 0
-            if not held.any():
-                continue
-            self.cash = np.where(held, self.cash + q * self.entry[pair], self.cash)
-            self.posval = np.where(held, self.posval - q * self.entry[pair], self.posval)
-            self.sells += held
-            self._round_trip(held, np.zeros_like(q))
-            if emit is not None:
-                equity = self.cash + self.posval
-                for i in np.nonzero(held)[0]:
-                    self.seq += 1
-                    emit.append((int(self.ids[i]), self.seq, self.last_ts, pair, "CLOSE", float(self.entry[pair][i]),
-                                 float(q[i]), float(self.cash[i]), float(equity[i])))
-            self.qty[pair] = np.zeros_like(q)
+            for account in self.accounts:
+                if pair in account.held:
+                    quantity, entry = account.close(pair)
+                    if emit is not None:
+                        self._emit(emit, account, self.last_ts, pair, "CLOSE", entry, quantity)
 
     def report(self) -> pd.DataFrame:
-        rt = np.maximum(self.rt_n, 1)
-        losses = self.rt_n - self.wins
-        std = np.sqrt(self.ret_m2 / rt)
-        sharpe = np.where((self.rt_n >= 2) & (std > 1e-10), self.ret_mean / np.where(std > 0, std, 1.0) * SHARPE_SCALE,
-                          0.0)
-        net = self.cash - STARTING_CASH
+        def of(name: str) -> np.ndarray:
+            return np.array([getattr(a, name) for a in self.accounts])
+
+        trips, wins, cash = of("round_trips"), of("wins"), of("cash")
+        rt, losses = np.maximum(trips, 1), trips - wins
+        std = np.sqrt(of("ret_m2") / rt)
+        sharpe = np.where((trips >= 2) & (std > 1e-10), of("ret_mean") / np.where(std > 0, std, 1.0) * SHARPE_SCALE, 0.0)
+        net = cash - STARTING_CASH
 
         def r2(a):
             return np.round(a, 2)
 
         return pd.DataFrame({
-            "param_id": self.ids.astype(np.int32),
-            "ending_balance": r2(self.cash), "net_pnl": r2(net), "return_pct": r2(net / 10.0),
-            "total_trades": self.buys + self.sells, "buys": self.buys, "sells": self.sells,
-            "blocked": self.blocked, "wins": self.wins, "losses": losses,
-            "win_rate": np.round(np.where(self.rt_n > 0, 100.0 * self.wins / rt, 0.0), 1),
-            "avg_win": r2(np.where(self.wins > 0, self.win_sum / np.maximum(self.wins, 1), 0.0)),
-            "avg_loss": r2(np.where(losses > 0, self.loss_sum / np.maximum(losses, 1), 0.0)),
-            "max_drawdown_pct": r2(self.max_dd * 100.0), "total_fees": r2(self.fees), "avg_mae": 0.0,
+            "param_id": of("id").astype(np.int32),
+            "ending_balance": r2(cash), "net_pnl": r2(net), "return_pct": r2(net / 10.0),
+            "total_trades": of("buys") + of("sells"), "buys": of("buys"), "sells": of("sells"),
+            "blocked": of("blocked"), "wins": wins, "losses": losses,
+            "win_rate": np.round(np.where(trips > 0, 100.0 * wins / rt, 0.0), 1),
+            "avg_win": r2(np.where(wins > 0, of("win_sum") / np.maximum(wins, 1), 0.0)),
+            "avg_loss": r2(np.where(losses > 0, of("loss_sum") / np.maximum(losses, 1), 0.0)),
+            "max_drawdown_pct": r2(of("max_dd") * 100.0), "total_fees": r2(of("fees")), "avg_mae": 0.0,
             "sharpe_ratio": r2(sharpe)})
 
 
-def _kernel(groups: dict[int, list[tuple]], emit_rows: bool):
+def _report_kernel(groups: dict[int, list[tuple]]):
+    """The reports of each group's parameter sets."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        book, current = None, None
+        books: dict[int, _Book] = {}
+        for batch in batches:
+            for grp, signals in batch.groupby("grp"):
+                if grp not in books:
+                    books[grp] = _Book(groups[int(grp)])
+                books[grp].advance(signals)
+        for book in books.values():
+            book.close_all(None)
+            yield book.report()
+    return run
 
-        def finish(b: _Book) -> pd.DataFrame:
-            rows: list | None = [] if emit_rows else None
-            b.close_all(rows)
-            if emit_rows:
-                return pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames())
-            return b.report()
 
-        pending: list = []
+def _trade_kernel(groups: dict[int, list[tuple]]):
+    """The actions of each group's parameter sets, in order of time."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        book, current, rows = None, None, []
         for batch in batches:
-            ts_us = batch["ts_us"].to_numpy(np.int64)
-            days = ts_us // 86_400_000_000
-            cols = (batch["grp"].to_numpy(), batch["timestamp"], days, batch["pair"].to_numpy(),
-                    batch["price"].to_numpy(np.float64), batch["similarity"].to_numpy(np.float64),
-                    batch["avg_outcome"].to_numpy(np.float64), batch["avg_max_outcome"].to_numpy(np.float64))
+            cols = (batch["grp"].to_numpy(), batch["timestamp"], batch["ts_us"].to_numpy(np.int64) // DAY_US, batch["pair"].to_numpy(),
+                    *(batch[c].to_numpy(np.float64) for c in ("price", "similarity", "avg_outcome", "avg_max_outcome")))
             for grp, ts, day, pair, price, sim, ao, amo in zip(*cols):
                 if grp != current:
                     if book is not None:
-                        yield finish(book)
+                        book.close_all(rows)
                     current, book = grp, _Book(groups[int(grp)])
                 book.last_ts = ts
                 if not book.idle(day, pair, sim, ao):
-                    book.step(ts, int(day), pair, float(price), float(sim), float(ao), float(amo),
-                              pending if emit_rows else None)
-            if emit_rows and pending:
-                yield pd.DataFrame(pending, columns=TRADE_SCHEMA.fieldNames())
-                pending.clear()
+                    book.step(ts, int(day), pair, float(price), float(sim), float(ao), float(amo), rows)
+            if rows:
+                yield pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames())
+                rows = []
         if book is not None:
-            yield finish(book)
+            book.close_all(rows)
+            yield pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames())
     return run
 
 
@@ -293,8 +318,9 @@ def _run(signals: DataFrame, grid: Sequence[tuple], groups: int, emit_rows: bool
                 .withColumn("grp", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
                 .repartitionById(groups, F.col("grp"))
                 .sortWithinPartitions("grp", "ts_us", "pair"))
-    schema = TRADE_SCHEMA if emit_rows else REPORT_SCHEMA
-    return prepared.mapInPandas(_kernel(by_group, emit_rows), schema)
+    if emit_rows:
+        return prepared.mapInPandas(_trade_kernel(by_group), TRADE_SCHEMA)
+    return prepared.drop("timestamp").mapInPandas(_report_kernel(by_group), REPORT_SCHEMA)
 
 
 def simulate(signals: DataFrame, params: dict | None = None) -> DataFrame:

@@ -127,3 +127,24 @@ def test_signals_that_no_set_can_act_on_are_passed_over():
     assert not book.idle(0, "A", 0.20, 0.05)
     book.step("t", 0, "A", 10.0, 0.3, 0.5, 1.0, None)             # both sets buy
     assert not book.idle(0, "A", 0.12, 0.5) and book.idle(0, "B", 0.12, 0.5) and book.idle(0, "A", 0.17, 0.0)
+
+
+def test_sets_taken_through_batches_by_themselves_do_the_same():
+    import pandas as pd
+
+    grid = ST.parameter_grid()[::9] + [(999, 0.2, 0.5, 0.0, 1.0)]  # the last leaves at signals that it would enter at
+    rng = np.random.default_rng(4)
+    n = 4000
+    signals = pd.DataFrame({
+        "grp": 0, "ts_us": np.sort(rng.integers(0, 5 * 86_400_000_000, n)), "pair": [f"P{i}" for i in rng.integers(0, 40, n)],
+        "price": rng.uniform(1, 9, n), "similarity": rng.uniform(0, 0.5, n), "avg_outcome": rng.normal(0.1, 0.3, n),
+        "avg_max_outcome": rng.uniform(-0.1, 1.5, n)})
+    book = ST._Book(grid)
+    for s in signals.itertuples():
+        if not book.idle(s.ts_us // ST.DAY_US, s.pair, s.similarity, s.avg_outcome):
+            book.step(None, s.ts_us // ST.DAY_US, s.pair, s.price, s.similarity, s.avg_outcome, s.avg_max_outcome, None)
+    book.close_all(None)
+    batches = (signals[i:i + 700] for i in range(0, n, 700))
+    found = pd.concat(ST._report_kernel({0: grid})(batches))
+    assert found["buys"].min() > 0 and found["blocked"].max() > 0
+    pd.testing.assert_frame_equal(found, book.report(), check_exact=True)
