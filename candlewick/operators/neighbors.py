@@ -36,42 +36,44 @@ _LOCAL_SCHEMA = T.StructType([
 
 def local_top_k(k: int, strict: bool):
     """Function for ``applyInPandas`` that keeps the best ``k`` patterns of one
-    block, ties included, for each query of another."""
+    block, ties included, for each query of another.
+
+    A matrix product gives all distances but for rounding. It leaves few patterns
+    per query, whose distances are then summed exactly."""
     def run(q: pd.DataFrame, p: pd.DataFrame) -> pd.DataFrame:
-        if q.empty or p.empty:
+        queries, patterns = _finite(q), _finite(p)
+        if not len(queries[0]) or not len(patterns[0]):
             return pd.DataFrame({"pair": np.array([], object), "qid": np.array([], np.int64),
                                  "window_start": pd.to_datetime([], unit="us", utc=True), "distance": np.array([], np.float64)})
-        qv = np.stack(q["vector"].to_numpy()).astype(np.float64).T.copy()
-        pv = np.stack(p["vector"].to_numpy()).astype(np.float64).T.copy()
-        q_cut = q["cutoff_us"].to_numpy(np.int64)
-        p_av = p["avail_us"].to_numpy(np.int64)
-        p_ws = p["ws_us"].to_numpy(np.int64)
-        pair = q["pair"].iloc[0]
+        (qv, q_cut, q_id), (pv, p_av, p_ws) = (_in_order(queries, q, "cutoff_us", "qid"), _in_order(patterns, p, "avail_us", "ws_us"))
+        side = "left" if strict else "right"
+        known = np.searchsorted(p_av, q_cut, side)  # a query's candidates are the first so many patterns
+        q_square, p_square = (qv ** 2).sum(axis=1), (pv ** 2).sum(axis=1)
+        slack = 1e-9 * (q_square + p_square.max())
         out_q, out_ws, out_d = [], [], []
-        step = max(1, CELLS // max(len(p), 1))
-        for lo in range(0, len(q), step):
-            hi = min(len(q), lo + step)
+        step = max(1, CELLS // len(pv))
+        for lo in range(0, len(qv), step):
+            hi = min(len(qv), lo + step)
+            least, most = known[lo], known[hi - 1]
+            if most == 0:
+                continue
+            near = (-2 * qv[lo:hi]) @ pv[:most].T
+            near += p_square[:most]
+            near += q_square[lo:hi, None]
+            near[:, least:][np.arange(least, most) >= known[lo:hi, None]] = np.inf
+            limit = np.minimum(_at_least_kth(near, k) + 2 * slack[lo:hi], np.finfo(np.float64).max)
+            rows, cols = np.nonzero(near <= limit[:, None])
             # Squared distance summed dimension by dimension, in order.
-            d = np.zeros((hi - lo, len(p)), dtype=np.float64)
-            diff = np.empty_like(d)
-            for of_queries, of_patterns in zip(qv, pv):
-                np.subtract(of_queries[lo:hi, None], of_patterns, out=diff)
-                np.multiply(diff, diff, out=diff)
-                d += diff
-            late = (p_av[None, :] >= q_cut[lo:hi, None]) if strict else (p_av[None, :] > q_cut[lo:hi, None])
-            d[late] = np.inf
-            if d.shape[1] > k:
-                kth = np.partition(d, k - 1, axis=1)[:, k - 1]
-                keep = (d <= kth[:, None]) & np.isfinite(d)
-            else:
-                keep = np.isfinite(d)
-            rows, cols = np.nonzero(keep)
-            out_q.append(q["qid"].to_numpy(np.int64)[lo:hi][rows])
-            out_ws.append(p_ws[cols])
-            out_d.append(d[rows, cols])
+            d = np.zeros(len(rows))
+            for of_queries, of_patterns in zip(qv[lo:hi].T, pv.T):
+                d += (of_queries[rows] - of_patterns[cols]) ** 2
+            keep = _best_of_each(rows, d, k)
+            out_q.append(q_id[lo:hi][rows[keep]])
+            out_ws.append(p_ws[cols[keep]])
+            out_d.append(d[keep])
         ws = np.concatenate(out_ws) if out_ws else np.array([], dtype=np.int64)
         return pd.DataFrame({
-            "pair": pair,
+            "pair": q["pair"].iloc[0],
             "qid": np.concatenate(out_q) if out_q else np.array([], dtype=np.int64),
             "window_start": pd.to_datetime(ws, unit="us", utc=True),
             "distance": np.concatenate(out_d) if out_d else np.array([], dtype=np.float64),
@@ -79,6 +81,43 @@ def local_top_k(k: int, strict: bool):
     return run
 
 
+def _finite(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and vectors of the rows that have a distance to others."""
+    if frame.empty:
+        return np.array([], np.int64), np.empty((0, 0))
+    vectors = np.stack(frame["vector"].to_numpy()).astype(np.float64)
+    rows = np.flatnonzero(np.isfinite(vectors).all(axis=1))
+    return rows, vectors[rows]
+
+
+def _in_order(finite: tuple[np.ndarray, np.ndarray], frame: pd.DataFrame, time: str, key: str) -> tuple[np.ndarray, ...]:
+    """Vectors, times and keys by time."""
+    rows, vectors = finite
+    times = frame[time].to_numpy(np.int64)[rows]
+    order = np.argsort(times, kind="stable")
+    return vectors[order], times[order], frame[key].to_numpy(np.int64)[rows[order]]
+
+
+def _at_least_kth(distances: np.ndarray, k: int) -> np.ndarray:
+    """A bound that at least ``k`` distances of each row keep: the ``k``-th
+    smallest minimum of groups of columns. Infinite without ``k`` columns."""
+    n, width = distances.shape
+    if width < k:
+        return np.full(n, np.inf)
+    size = max(1, min(32, width // (8 * k)))
+    groups = width // size
+    least = distances[:, :groups * size].reshape(n, size, groups).min(axis=1)
+    return np.partition(least, k - 1, axis=1)[:, k - 1]
+
+
+def _best_of_each(rows: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` smallest distances of each row, ties included."""
+    order = np.lexsort((distances, rows))
+    rows, distances = rows[order], distances[order]
+    first, last = np.searchsorted(rows, rows, "left"), np.searchsorted(rows, rows, "right") - 1
+    return order[distances <= distances[np.minimum(first + k - 1, last)]]
+
+
 def nearest_patterns(queries: DataFrame, patterns: DataFrame, k: int, strict: bool,
                      block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
     """Top ``k`` patterns per query.

@@ -136,3 +136,25 @@ def test_nearest_patterns_of_large_blocks_take_little_memory():
     tracemalloc.stop()
     assert len(found) == 4000 and (found["distance"] == 0).all()
     assert peak < 20e6
+
+
+def test_nearest_patterns_are_those_of_the_exact_distances():
+    import numpy as np
+    import pandas as pd
+    from candlewick.operators import neighbors as N
+
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 12)).round(1)
+    times = rng.permutation(3000)
+    queries = pd.DataFrame({"pair": "A", "qid": np.arange(200), "cutoff_us": times[:200], "vector": list(vectors[:200])})
+    patterns = pd.DataFrame({"ws_us": np.arange(3000), "avail_us": times, "vector": list(vectors)})
+    patterns.at[7, "vector"] = np.full(12, np.inf)  # has no distance to anything
+    found = N.local_top_k(10, strict=True)(queries, patterns)
+    for qid, cutoff in enumerate(times[:200]):
+        exact = ((vectors - vectors[qid]) ** 2).sum(axis=1)
+        exact[(times >= cutoff) | (np.arange(3000) == 7)] = np.inf
+        limit = np.sort(exact)[9]
+        got = found[found["qid"] == qid]
+        starts = got["window_start"].dt.as_unit("us").astype("int64")
+        assert np.isin(np.flatnonzero(exact < min(limit, 1e9) - 1e-9), starts).all()
+        assert len(got) >= min(10, np.isfinite(exact).sum())
