@@ -158,3 +158,12 @@ def test_nearest_patterns_are_those_of_the_exact_distances():
         starts = got["window_start"].dt.as_unit("us").astype("int64")
         assert np.isin(np.flatnonzero(exact < min(limit, 1e9) - 1e-9), starts).all()
         assert len(got) >= min(10, np.isfinite(exact).sum())
+
+
+def test_few_patterns_per_query_are_left_for_the_exact_distance():
+    import numpy as np
+    from candlewick.operators.neighbors import _at_least_kth
+
+    near = np.random.default_rng(3).uniform(size=(200, 3000))
+    left = (near <= _at_least_kth(near, 10)[:, None]).sum(axis=1)
+    assert left.min() >= 10 and left.mean() < 20
