@@ -196,3 +196,23 @@ def test_candles_that_land_later_get_their_signals(spark):
     whole = SG.signal_summary(*SG.live_matches(stored(), PT.build_patterns(stored())))
     assert len(got) == 320 and got == whole.orderBy("pair", "timestamp").collect()
     assert any(r.matches == 5 for r in got)
+
+
+@pytest.mark.parametrize("sink", ["archive"])
+def test_a_large_file_is_dealt_over_tasks_once_parsed(spark, sink):
+    root = tempfile.mkdtemp(prefix="run-")
+    at = ts("2026-03-02 00:00:00")
+    payload = '{"type":"ticker","product_id":"A-USD","price":"%d.5","time":"2026-03-02T00:00:00Z"}'  # made up
+    land(spark, f"{root}/in", 0, [(i, at, payload % i) for i in range(20_000)])
+    small = {"spark.sql.files.maxPartitionBytes": "40000", "parquet.block.size": "40000"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        J.ingest_feed(stream_of(spark, f"{root}/in"), f"{root}/hot", f"{root}/archive", f"{root}/rejects", f"{root}/ck").awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    rows = spark.read.parquet(f"{root}/{sink}")
+    assert rows.count() == 20_000
+    assert rows.select(F.input_file_name()).distinct().count() > 1
