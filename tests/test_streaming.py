@@ -198,7 +198,7 @@ def test_candles_that_land_later_get_their_signals(spark):
     assert any(r.matches == 5 for r in got)
 
 
-@pytest.mark.parametrize("sink", ["archive"])
+@pytest.mark.parametrize("sink", ["archive", "hot"])
 def test_a_large_file_is_dealt_over_tasks_once_parsed(spark, sink):
     root = tempfile.mkdtemp(prefix="run-")
     at = ts("2026-03-02 00:00:00")
