@@ -2,11 +2,13 @@
 
 The patterns of a pair are dealt into cells around shape centroids. The number of
 cells and the patterns in one both grow with the square root of the pair's
-history; a short history is a single cell. A query looks into the few cells nearest to it first. The
-best found there tell how near a pattern must be to matter; no pattern of a cell
-is nearer than its centroid's distance less the cell's radius. The exact search
-then looks into the cells that this bound leaves, the approximate one only where
-a query has not found enough. All other cells are never read for it.
+history. Where a query would look into all cells anyway, the history is not dealt
+but searched whole, in blocks of time. Elsewhere a query looks into the few cells
+nearest to it first. The best found there tell how near a pattern must be to
+matter; no pattern of a cell is nearer than its centroid's distance less the
+cell's radius. The exact search then looks into the cells that this bound leaves,
+the approximate one only where a query has not found enough. All other cells are
+never read for it.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.neighbors import local_top_k
+from candlewick.operators.neighbors import local_top_k, nearest_patterns
 from candlewick.session import materialize, ship_package
 
 SAMPLE = 20_000          # patterns that the centroids are fitted on
@@ -62,15 +64,27 @@ def nearest_by_shape(queries: DataFrame, patterns: DataFrame, k: int, strict: bo
     exact, but a nearer pattern elsewhere can be missed. A pair with ``n`` patterns
     has about ``sqrt(n) / coarseness`` cells.
     """
-    ship_package(queries.sparkSession)
-    rows = patterns.select("pair", "vector", F.unix_micros("available_at").alias("avail_us"),
-                           F.unix_micros("window_start").alias("ws_us"))
     # The square root of a pair's patterns, in powers of four.
-    sizes = materialize(rows.groupBy("pair").agg(F.count("*").alias("n")).select(
+    sizes = materialize(patterns.groupBy("pair").agg(F.count("*").alias("n")).select(
         "pair", F.greatest(F.lit(0), F.least(F.lit(MOST_LEVELS - 1), F.round(F.log(4.0, F.sqrt("n") / coarseness)))).cast("int").alias("level")))
-    levels = (sizes.agg(F.max("level")).first()[0] or 0) + 1
+    dealt = F.pow(F.lit(4.0), "level") > probe
+    long = sizes.where(dealt)
+    highest = long.agg(F.max("level")).first()[0]
+    if highest is None:
+        return nearest_patterns(queries, patterns, k, strict)
+    queries, short = materialize(queries), sizes.where(~dealt).select("pair")
+    return _nearest_in_cells(queries, patterns, long, highest + 1, k, strict, probe, exact).unionByName(
+        nearest_patterns(queries.join(short, "pair"), patterns.join(short, "pair"), k, strict))
+
+
+def _nearest_in_cells(queries: DataFrame, patterns: DataFrame, sizes: DataFrame, levels: int, k: int, strict: bool,
+                      probe: int, exact: bool) -> DataFrame:
+    """``nearest_by_shape`` for the pairs of ``sizes``, whose patterns are dealt into ``4 ** level`` cells."""
+    ship_package(queries.sparkSession)
+    rows = patterns.join(sizes, "pair").select("pair", "level", "vector", F.unix_micros("available_at").alias("avail_us"),
+                                               F.unix_micros("window_start").alias("ws_us"))
     sample = rows.orderBy(F.xxhash64("pair", "ws_us")).limit(SAMPLE).select("vector").toPandas()
-    centroids = fit_centroids(_vectors(sample), levels) if len(sample) else [np.zeros((1, 1))]
+    centroids = fit_centroids(_vectors(sample), levels)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -78,7 +92,7 @@ def nearest_by_shape(queries: DataFrame, patterns: DataFrame, k: int, strict: bo
                 away = _distances(_vectors(some), centroids[level])
                 yield some.assign(cell=away.argmin(axis=1).astype(np.int32), away=away.min(axis=1))
 
-    cells = materialize(rows.join(sizes, "pair").mapInPandas(
+    cells = materialize(rows.mapInPandas(
         deal, "pair string, vector array<float>, avail_us long, ws_us long, level int, cell int, away double"))
     radii = [np.full(len(c), -1.0) for c in centroids]  # empty cells keep -1
     for row in cells.groupBy("level", "cell").agg(F.max("away").alias("radius")).collect():  # at most one per centroid

@@ -124,3 +124,15 @@ def test_search_by_shape(spark):
     assert len(places) == len(found) == len(true)
     assert len(places & {(p, q, w) for p, q, _, w, _ in true}) >= 0.9 * len(true)
     assert nearest_by_shape(qdf, pdf.limit(0), k=5, strict=True).collect() == []
+
+
+def test_short_histories_are_searched_without_cells(spark, monkeypatch):
+    monkeypatch.setattr("candlewick.operators.shape_cells.fit_centroids", None)  # needed for cells alone
+    rng, base = np.random.default_rng(4), ts("2026-03-01 00:00:00")
+    # At this size there are four cells, and a query would look into eight.
+    rows = [("P", i, base + dt.timedelta(minutes=i), [float(x) for x in rng.normal(size=12)]) for i in range(200)]
+    qdf = spark.createDataFrame(rows, "pair string, qid long, cutoff timestamp, vector array<float>")
+    pdf = qdf.selectExpr("pair", "cutoff AS window_start", "cutoff + INTERVAL 5 MINUTES AS available_at", "vector")
+    found = nearest_by_shape(qdf, pdf, k=3, strict=True, exact=False, coarseness=2)
+    assert sorted(found.collect()) == sorted(nearest_patterns(qdf, pdf, k=3, strict=True).collect())
+    assert found.count() == 3 * (200 - 8) + 2 + 1
